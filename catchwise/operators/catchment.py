@@ -102,8 +102,8 @@ def cell_size_for(radius_miles: float) -> float:
 def _cells(boxes: DataFrame, cell_deg: float) -> DataFrame:
     c = F.lit(float(cell_deg))
     return (boxes
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("south") / c), F.floor(F.col("north") / c))))
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("west") / c), F.floor(F.col("east") / c)))))
+            .withColumn("_bcy", F.explode(F.sequence(F.floor(F.col("south") / c), F.floor(F.col("north") / c))))
+            .withColumn("_bcx", F.explode(F.sequence(F.floor(F.col("west") / c), F.floor(F.col("east") / c)))))
 
 
 def box_join(points: DataFrame, boxes: DataFrame, cell_deg: float, *,
@@ -116,27 +116,26 @@ def box_join(points: DataFrame, boxes: DataFrame, cell_deg: float, *,
     are carried through and must not share names.  Points with a null
     coordinate never match.
     """
+    clash = set(points.columns) & set(boxes.columns)
+    if clash:
+        raise ValueError(f"point and box columns overlap: {sorted(clash)}")
     c = F.lit(float(cell_deg))
     pts = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-           .withColumn("_cy", F.floor(F.col(lat) / c))
-           .withColumn("_cx", F.floor(F.col(lon) / c)))
+           .withColumn("_pcy", F.floor(F.col(lat) / c))
+           .withColumn("_pcx", F.floor(F.col(lon) / c)))
     cells = _cells(boxes, cell_deg)
     n_cells = cells.count()
-    inside = in_box(pts[lat], pts[lon], cells["south"], cells["north"], cells["west"], cells["east"])
+    inside = in_box(lat, lon, "south", "north", "west", "east")
+    same_cell = (F.col("_pcy") == F.col("_bcy")) & (F.col("_pcx") == F.col("_bcx"))
     if n_cells <= broadcast_max_cells:
-        cells_b = F.broadcast(cells)
-        cond = (pts["_cy"] == cells_b["_cy"]) & (pts["_cx"] == cells_b["_cx"]) & in_box(
-            pts[lat], pts[lon], cells_b["south"], cells_b["north"], cells_b["west"], cells_b["east"])
-        joined = pts.join(cells_b, cond, "inner")
+        joined = pts.join(F.broadcast(cells), same_cell & inside, "inner")
     else:
         s = int(salt_buckets)
-        pts = pts.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(x) for x in points.columns]), F.lit(s)))
-        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(s - 1).cast("bigint"))))
-        cond = ((pts["_cy"] == cells["_cy"]) & (pts["_cx"] == cells["_cx"]) & (pts["_salt"] == cells["_salt"])
-                & inside)
-        joined = pts.join(cells, cond, "inner")
-    keep = [pts[x] for x in points.columns] + [cells[x] for x in boxes.columns]
-    return joined.select(*keep)
+        pts = pts.withColumn("_psalt", F.pmod(F.xxhash64(*[F.col(x) for x in points.columns]), F.lit(s)))
+        cells = cells.withColumn("_bsalt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                                 F.lit(s - 1).cast("bigint"))))
+        joined = pts.join(cells, same_cell & (F.col("_psalt") == F.col("_bsalt")) & inside, "inner")
+    return joined.select(*[F.col(x) for x in points.columns + boxes.columns])
 
 
 def in_date_range(start, end, col: str = "closed_at") -> Column:

@@ -231,3 +231,231 @@ def radius_for_target(spark: SparkSession, base_dir: str, target: int = TARGET_C
     """Smallest whole-mile radius reaching the target per eligible store."""
     t = Tables(spark, base_dir)
     return C.smallest_radius(_acquired(t), _active(t), target, start, end)
+
+
+# ---------------------------------------------------------------- audits and analyses
+
+from catchwise.plans import audits as A
+from catchwise.plans import network as N
+from catchwise.sources.schemas import INPUT_TABLES
+
+
+def customer_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First visit per customer through the calendar and address lookups."""
+    t = Tables(spark, base_dir)
+    return A.customer_visits(t.receipt_lines, t.calendar_days, t.customer_addresses, t.addresses)
+
+
+def distinct_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct purchases of known customers by time, store and amount."""
+    return A.distinct_purchase_lines(Tables(spark, base_dir).receipt_lines)
+
+
+def first_purchase_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose first instant spans several stores."""
+    from catchwise.operators.first_purchase import first_purchase_ties as ties
+    return ties(Tables(spark, base_dir).receipt_lines)
+
+
+def returning_vs_new_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active, new and returning customers per month of the cohort window."""
+    return A.returning_vs_new(Tables(spark, base_dir).receipt_lines)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per close month that loaded after the month ended."""
+    return A.late_arrival_report(Tables(spark, base_dir).receipt_lines)
+
+
+def first_purchase_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly new customers at month end against final counts."""
+    return A.first_purchase_restatements(Tables(spark, base_dir).receipt_lines)
+
+
+def anonymous_sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of lines without a customer per store and month."""
+    return A.anonymous_sales_share(Tables(spark, base_dir).receipt_lines)
+
+
+def monthly_channel_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, receipts and amount per month and selling channel."""
+    return A.monthly_channel_lines(Tables(spark, base_dir).receipt_lines)
+
+
+def duplicate_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copied receipt lines per load day."""
+    return A.duplicate_load_audit(Tables(spark, base_dir).raw("receipt_lines"))
+
+
+def tenure_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose tenure rows disagree on the channel."""
+    return A.tenure_conflicts(Tables(spark, base_dir).customer_tenure)
+
+
+def address_source_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer-address pairs missing from one of the three address sources."""
+    t = Tables(spark, base_dir)
+    return A.address_source_mismatch(t.customer_locations, t.customer_addresses, t.addresses)
+
+
+def acquisitions_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct new customers per state and month."""
+    return A.acquisitions_by_state(_acquired(Tables(spark, base_dir)))
+
+
+def channel_rule_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort customers by selling-store channel against first-location channel."""
+    t = Tables(spark, base_dir)
+    return A.channel_rule_disagreement(_cohort(t), _acquired(t))
+
+
+def market_assignment_vs_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assigned market against the nearest qualifying market."""
+    t = Tables(spark, base_dir)
+    return A.market_assignment_vs_nearest(t.customer_locations, load_markets(t.markets))
+
+
+def store_market_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active store's market from its own location."""
+    t = Tables(spark, base_dir)
+    return A.store_market_assignment(_active(t), load_markets(t.markets))
+
+
+def unassigned_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why customers first seen in the cohort window do or do not enter the cohort."""
+    t = Tables(spark, base_dir)
+    return K.unassigned_reasons(t.receipt_lines, t.customer_locations, load_markets(t.markets))
+
+
+def market_cohort_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort customers per market, selling store and channel."""
+    return R.market_cohort_by_store(_cohort(Tables(spark, base_dir)))
+
+
+def channel_mix_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel split of each market's monthly cohort."""
+    return R.channel_mix_by_market(_cohort(Tables(spark, base_dir)))
+
+
+def input_null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls and NaNs of every column of the eight input tables."""
+    t = Tables(spark, base_dir)
+    out = None
+    for name in INPUT_TABLES:
+        part = A.null_audit(name, t.raw(name))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def store_master_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One verdict per store id of the store master."""
+    t = Tables(spark, base_dir)
+    raw = t.raw("stores")
+    return A.store_master_check(raw, C.active_stores(raw))
+
+
+# ---------------------------------------------------------------- store network
+
+def store_rank_in_market(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                         end=END) -> DataFrame:
+    """Stores ranked within their market by catchment rows."""
+    t = Tables(spark, base_dir)
+    return N.store_rank_in_market(_acquired(t), _active(t), load_markets(t.markets), radius, start, end)
+
+
+def top_stores_per_month(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                         end=END) -> DataFrame:
+    """Ten stores with the most catchment rows per month."""
+    t = Tables(spark, base_dir)
+    return N.top_stores_per_month(_acquired(t), _active(t), radius, start, end)
+
+
+def monthly_growth(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START, end=END) -> DataFrame:
+    """Store-months against the previous month and year."""
+    t = Tables(spark, base_dir)
+    return N.monthly_growth(_acquired(t), _active(t), radius, start, end)
+
+
+def cumulative_acquisitions(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                            end=END) -> DataFrame:
+    """Running total of each store's catchment rows."""
+    t = Tables(spark, base_dir)
+    return N.cumulative_acquisitions(_acquired(t), _active(t), radius, start, end)
+
+
+def all_store_vs_market(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                        end=END) -> DataFrame:
+    """Every store's monthly rows next to its own market's."""
+    t = Tables(spark, base_dir)
+    return N.all_store_vs_market(_acquired(t), _active(t), _cohort(t), load_markets(t.markets), radius, start, end)
+
+
+def parameter_grid_run(spark: SparkSession, base_dir: str, radii=GRID_RADII, start=START, end=END) -> DataFrame:
+    """Store and market totals for every store, market and radius."""
+    t = Tables(spark, base_dir)
+    return N.parameter_grid(_acquired(t), _active(t), _cohort(t), radii, start, end)
+
+
+def catchment_overlap_pairs(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                            end=END) -> DataFrame:
+    """Store pairs sharing catchment rows."""
+    t = Tables(spark, base_dir)
+    return N.catchment_overlap_pairs(_acquired(t), _active(t), radius, start, end)
+
+
+def exclusive_catchment_customers(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                                  end=END) -> DataFrame:
+    """Catchment rows in no other store's box."""
+    t = Tables(spark, base_dir)
+    return N.exclusive_catchment_customers(_acquired(t), _active(t), radius, start, end)
+
+
+def store_coverage_gaps(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                        end=END) -> DataFrame:
+    """Acquisitions outside every store box, per state."""
+    t = Tables(spark, base_dir)
+    return N.store_coverage_gaps(_acquired(t), _active(t), radius, start, end)
+
+
+def first_purchase_travel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance from cohort addresses to their first store."""
+    t = Tables(spark, base_dir)
+    return N.first_purchase_travel(_cohort(t), _active(t))
+
+
+def approx_travel_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile travel per store."""
+    t = Tables(spark, base_dir)
+    return N.approx_travel_quantiles(_cohort(t), _active(t))
+
+
+def approx_catchment_distinct_customers(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                                        end=END) -> DataFrame:
+    """Approximate distinct customers per store box and month."""
+    t = Tables(spark, base_dir)
+    return N.approx_catchment_distinct_customers(_acquired(t), _active(t), radius, start, end)
+
+
+def approx_store_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct shoppers per store code and month."""
+    return N.approx_store_shoppers(Tables(spark, base_dir).receipt_lines)
+
+
+def nearest_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest eligible store of every located acquired address."""
+    t = Tables(spark, base_dir)
+    return N.nearest_store(_acquired(t), _active(t))
+
+
+def new_customer_anomalies(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                           end=END) -> DataFrame:
+    """Store-months far from the store's recent baseline."""
+    t = Tables(spark, base_dir)
+    return N.new_customer_anomalies(_acquired(t), _active(t), radius, start, end)
+
+
+def acquisition_forecast(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START,
+                         end=END) -> DataFrame:
+    """Six-month linear-trend forecast of each store's catchment rows."""
+    t = Tables(spark, base_dir)
+    return N.acquisition_forecast(_acquired(t), _active(t), radius, start, end)

@@ -208,14 +208,18 @@ FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north AND acq.longitude BE
 WHERE acq.{_RANGE} GROUP BY b.store_id, acq.year_month, acq.channel"""
 
 
-def _radius_sweep(radii=(5, 10, 20, 50, 100)) -> str:
+def _sweep_parts(radii) -> str:
     parts = []
     for r in radii:
         parts.append(f"""SELECT b.store_id, CAST({int(r)} AS BIGINT) AS radius_miles,
   (SELECT count(*) FROM acq WHERE acq.latitude BETWEEN b.south AND b.north
      AND acq.longitude BETWEEN b.west AND b.east AND acq.{_RANGE}) AS num_customers
 FROM ({_bounds(r, _ELIGIBLE)}) b""")
-    return f"WITH acq AS ({_ACQ})\n" + "\nUNION ALL\n".join(parts)
+    return "\nUNION ALL\n".join(parts)
+
+
+def _radius_sweep(radii=(5, 10, 20, 50, 100)) -> str:
+    return f"WITH acq AS ({_ACQ})\n" + _sweep_parts(radii)
 
 
 RADIUS_SWEEP_SQL = _radius_sweep()
@@ -238,3 +242,292 @@ best AS (SELECT store_id, min(CASE WHEN n >= 50 THEN radius END) AS radius_miles
 SELECT best.store_id, CAST(best.radius_miles AS BIGINT) AS radius_miles,
        CAST(c.n AS BIGINT) AS num_customers
 FROM best JOIN c ON c.store_id = best.store_id AND c.radius = coalesce(best.radius_miles, 100)"""
+
+
+# Audits and analyses ---------------------------------------------------------
+
+_CH_SELL = "CASE WHEN {s} = '99' THEN 'ECOMM' WHEN {s} IN ('50', '200') THEN 'TRENDSEND' ELSE 'STORES' END"
+_CH_LOC = "CASE WHEN {f} = 100 THEN 'TRENDSEND' WHEN {f} = 99 THEN 'ECOMM' ELSE 'STORES' END"
+
+CUSTOMER_VISITS_SQL = """
+WITH v AS (SELECT DISTINCT r.customer_id, r.closed_at FROM receipt_lines r
+           LEFT JOIN calendar_days c ON CAST(r.closed_at AS DATE) = c.day
+           LEFT JOIN customer_addresses ca ON ca.customer_id = r.customer_id
+           LEFT JOIN addresses a ON a.address_id = ca.address_id
+           WHERE r.customer_id IS NOT NULL),
+f AS (SELECT customer_id, CASE WHEN count(*) = count(closed_at) THEN min(closed_at) END AS closed_at
+      FROM v GROUP BY customer_id)
+SELECT customer_id, closed_at, strftime(closed_at, '%Y-%m') AS year_month FROM f"""
+
+DISTINCT_PURCHASE_LINES_SQL = """SELECT DISTINCT customer_id, closed_at, store_id, amount FROM receipt_lines
+WHERE customer_id IS NOT NULL"""
+
+FIRST_PURCHASE_TIES_SQL = """
+WITH k AS (SELECT customer_id, closed_at, trim(store_id) AS s FROM receipt_lines WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(closed_at) AS t FROM k GROUP BY customer_id HAVING count(*) = count(closed_at)),
+a AS (SELECT DISTINCT k.customer_id, k.closed_at, k.s FROM k JOIN f ON k.customer_id = f.customer_id
+      AND k.closed_at = f.t)
+SELECT customer_id, closed_at, count(*) AS stores,
+       (array_agg(s ORDER BY s NULLS FIRST))[1] AS chosen_store
+FROM (SELECT customer_id, closed_at, s, row_number() OVER (PARTITION BY customer_id ORDER BY s NULLS FIRST) AS rn
+      FROM a) GROUP BY customer_id, closed_at HAVING count(*) >= 2"""
+
+RETURNING_VS_NEW_IN_WINDOW_SQL = f"""
+WITH act AS (SELECT strftime(closed_at, '%Y-%m') AS year_month, count(DISTINCT customer_id) AS active_customers
+             FROM receipt_lines WHERE customer_id IS NOT NULL
+               AND closed_at >= TIMESTAMP '2018-11-01' AND closed_at < TIMESTAMP '2022-01-01'
+             GROUP BY 1),
+new AS (SELECT year_month, count(*) AS new_customers FROM ({_FIRST}) GROUP BY year_month)
+SELECT act.year_month, act.active_customers, CAST(coalesce(new.new_customers, 0) AS BIGINT) AS new_customers,
+       CAST(act.active_customers - coalesce(new.new_customers, 0) AS BIGINT) AS returning_customers
+FROM act LEFT JOIN new ON new.year_month = act.year_month WHERE act.active_customers > 0"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT strftime(closed_at, '%Y-%m') AS year_month, count(*) AS lines,
+       count(*) FILTER (WHERE loaded_at >= CAST(date_trunc('month', closed_at) + INTERVAL 1 MONTH AS TIMESTAMP))
+         AS late_lines,
+       CAST(max(floor(date_diff('microsecond', closed_at, loaded_at) / 86400000000.0)) AS BIGINT) AS max_delay_days
+FROM receipt_lines WHERE closed_at IS NOT NULL GROUP BY 1"""
+
+FIRST_PURCHASE_RESTATEMENTS_SQL = f"""
+WITH months AS (SELECT DISTINCT date_trunc('month', closed_at) AS m FROM receipt_lines WHERE closed_at IS NOT NULL),
+k AS (SELECT customer_id, closed_at, loaded_at FROM receipt_lines WHERE customer_id IS NOT NULL),
+upto AS (SELECT months.m, k.customer_id, k.closed_at,
+                row_number() OVER (PARTITION BY months.m, k.customer_id ORDER BY k.closed_at NULLS FIRST) AS rn
+         FROM months JOIN k ON k.loaded_at < months.m + INTERVAL 1 MONTH),
+fc AS (SELECT strftime(m, '%Y-%m') AS year_month, count(*) AS first_count FROM upto
+       WHERE rn = 1 AND date_trunc('month', closed_at) = m GROUP BY 1),
+fin AS (SELECT year_month, count(*) AS final_count FROM ({_FIRST}) WHERE year_month IS NOT NULL GROUP BY 1)
+SELECT coalesce(fc.year_month, fin.year_month) AS year_month,
+       CAST(coalesce(first_count, 0) AS BIGINT) AS first_count, CAST(coalesce(final_count, 0) AS BIGINT) AS final_count
+FROM fc FULL OUTER JOIN fin ON fc.year_month = fin.year_month"""
+
+ANONYMOUS_SALES_SHARE_SQL = """
+SELECT trim(store_id) AS store_key, strftime(closed_at, '%Y-%m') AS year_month, count(*) AS lines,
+       count(*) FILTER (WHERE customer_id IS NULL) AS anonymous_lines,
+       count(*) FILTER (WHERE customer_id IS NULL) / count(*) AS share
+FROM receipt_lines WHERE closed_at IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_CHANNEL_LINES_SQL = f"""
+SELECT strftime(closed_at, '%Y-%m') AS year_month, {_CH_SELL.format(s='trim(store_id)')} AS channel,
+       count(*) AS lines, count(DISTINCT receipt_id) AS receipts, sum(amount) AS amount
+FROM receipt_lines WHERE closed_at IS NOT NULL GROUP BY 1, 2"""
+
+DUPLICATE_LOAD_AUDIT_SQL = """
+WITH g AS (SELECT loaded_at, count(*) AS n FROM receipt_lines
+           GROUP BY receipt_id, line_no, customer_id, store_id, closed_at, amount, sku, quantity, loaded_at)
+SELECT CAST(loaded_at AS DATE) AS load_date, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(n - 1) AS BIGINT) AS copies
+FROM g GROUP BY 1 HAVING sum(n - 1) > 0"""
+
+TENURE_CONFLICTS_SQL = f"""
+SELECT customer_id, count(*) AS tenure_rows, count(DISTINCT {_CH_LOC.format(f='first_location')}) AS channels,
+       min({_CH_LOC.format(f='first_location')}) AS first_channel,
+       max({_CH_LOC.format(f='first_location')}) AS last_channel
+FROM customer_tenure GROUP BY customer_id HAVING count(*) >= 2"""
+
+ADDRESS_SOURCE_MISMATCH_SQL = """
+WITH p AS (SELECT customer_id, address_id FROM customer_locations
+           UNION SELECT customer_id, address_id FROM customer_addresses),
+f AS (SELECT p.customer_id, p.address_id,
+             EXISTS (SELECT 1 FROM customer_locations l WHERE l.customer_id = p.customer_id
+                     AND l.address_id = p.address_id) AS in_locations,
+             EXISTS (SELECT 1 FROM customer_addresses b WHERE b.customer_id = p.customer_id
+                     AND b.address_id = p.address_id) AS in_bridge,
+             EXISTS (SELECT 1 FROM addresses a WHERE a.address_id = p.address_id) AS in_master FROM p)
+SELECT * FROM f WHERE NOT (in_locations AND in_bridge AND in_master)"""
+
+ACQUISITIONS_BY_STATE_SQL = (f"SELECT upper(trim(state)) AS state_key, year_month, "
+                             f"count(DISTINCT customer_id) AS customers FROM ({_ACQ}) GROUP BY 1, 2")
+
+CHANNEL_RULE_DISAGREEMENT_SQL = f"""
+SELECT c.channel AS market_channel, a.channel AS tenure_channel, count(DISTINCT c.customer_id) AS customers
+FROM ({_COHORT}) c JOIN (SELECT DISTINCT customer_id, channel FROM ({_ACQ})) a ON a.customer_id = c.customer_id
+GROUP BY 1, 2"""
+
+MARKET_ASSIGNMENT_VS_NEAREST_SQL = f"""
+WITH loc AS ({_LOC}),
+u AS (SELECT l.*, {_MARKET_ID} AS assigned_market_id FROM loc l),
+n AS (SELECT u.*, (SELECT k FROM (VALUES (0, d0), (1, d1), (2, d2), (3, d3), (4, d4), (5, d5)) v(k, d)
+                   WHERE d <= 100 ORDER BY d, k LIMIT 1) AS nearest_market_id FROM u)
+SELECT CAST(assigned_market_id AS BIGINT) AS assigned_market_id, CAST(nearest_market_id AS BIGINT)
+       AS nearest_market_id, count(*) AS rows
+FROM n WHERE assigned_market_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 3958.7613 * asin(sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
+            f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))")
+
+
+_STORE_MARKETS = f"""
+WITH a AS ({_ACTIVE}),
+d AS (SELECT a.store_id, CASE WHEN isnan(a.longitude) THEN NULL ELSE a.longitude END AS lon, a.latitude AS lat
+      FROM a),
+m AS (SELECT d.store_id, {", ".join(
+    f"(SELECT {_hav('d.lat', 'd.lon', 'mk.latitude', 'mk.longitude')} FROM markets mk WHERE mk.market_id = {k}) AS d{k}"
+    for k in range(6))} FROM d),
+x AS (SELECT m.*, {_MARKET_ID} AS market_id FROM m)
+SELECT x.store_id, CAST(x.market_id AS BIGINT) AS market_id, mk.market_name AS market,
+       {_MARKET_DIST.replace('market_id', 'x.market_id')} AS distance_miles
+FROM x LEFT JOIN markets mk ON mk.market_id = x.market_id"""
+
+STORE_MARKET_ASSIGNMENT_SQL = _STORE_MARKETS
+
+UNASSIGNED_CUSTOMERS_SQL = f"""
+WITH loc AS ({_LOC}),
+f AS (SELECT * FROM ({_FIRST}) WHERE closed_at BETWEEN TIMESTAMP '2018-11-01' AND TIMESTAMP '2021-12-31'),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY address_id, latitude NULLS FIRST,
+        longitude NULLS FIRST, d0 NULLS FIRST, d1 NULLS FIRST, d2 NULLS FIRST, d3 NULLS FIRST, d4 NULLS FIRST,
+        d5 NULLS FIRST) AS rn FROM loc) WHERE rn = 1),
+r AS (SELECT CASE WHEN l.customer_id IS NULL THEN 'no_location'
+                  WHEN l.latitude IS NULL OR l.longitude IS NULL THEN 'no_coordinates'
+                  WHEN ({_MARKET_ID}) IS NOT NULL THEN 'assigned' ELSE 'beyond_cutoff' END AS reason
+      FROM f LEFT JOIN l ON l.customer_id = f.customer_id)
+SELECT reason, count(*) AS customers FROM r GROUP BY reason"""
+
+MARKET_COHORT_BY_STORE_SQL = (f"SELECT market, store_id, channel, count(*) AS customers FROM ({_COHORT}) "
+                              f"GROUP BY 1, 2, 3")
+
+CHANNEL_MIX_BY_MARKET_SQL = f"""
+SELECT market, year_month, channel, count(*) AS num_customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY market, year_month) AS share
+FROM ({_COHORT}) GROUP BY 1, 2, 3"""
+
+
+def _null_audit_sql() -> str:
+    from catchwise.sources.schemas import SCHEMAS
+    from pyspark.sql import types as T
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            nans = (f"count(*) FILTER (WHERE isnan({f.name}))" if isinstance(f.dataType, T.DoubleType)
+                    else "CAST(0 AS BIGINT)")
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                         f"count(*) - count({f.name}) AS nulls, {nans} AS nans FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+INPUT_NULL_AUDIT_SQL = _null_audit_sql()
+
+STORE_MASTER_CHECK_SQL = f"""
+SELECT s.store_id, count(*) AS rows,
+       coalesce(bool_or(s.store_id IN (SELECT store_id FROM ({_ACTIVE}))), false) AS active,
+       CASE WHEN count(*) > 1 THEN 'duplicate_id'
+            WHEN bool_or(s.latitude IS NULL OR isnan(s.latitude)) THEN 'no_latitude'
+            WHEN bool_or(s.longitude IS NULL OR isnan(s.longitude)) THEN 'no_longitude' END AS problem
+FROM stores s WHERE s.store_id IS NOT NULL GROUP BY s.store_id"""
+
+# Store network -----------------------------------------------------------------
+
+_PAIRS = f"""acq AS ({_ACQ}), b AS ({_bounds(20, _ELIGIBLE)}),
+pairs AS (SELECT b.store_id, acq.* FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north
+          AND acq.longitude BETWEEN b.west AND b.east WHERE acq.{_RANGE}),
+tot AS (SELECT store_id, year_month, count(*) AS num_customers FROM pairs GROUP BY 1, 2)"""
+
+STORE_RANK_IN_MARKET_SQL = f"""
+WITH {_PAIRS}, sm AS (SELECT * FROM ({_STORE_MARKETS}) WHERE market_id IS NOT NULL
+                      AND store_id IN (SELECT store_id FROM b)),
+t AS (SELECT sm.store_id, sm.market, (SELECT count(*) FROM pairs p WHERE p.store_id = sm.store_id)
+      AS total_customers FROM sm)
+SELECT store_id, market, total_customers, CAST(rank() OVER (PARTITION BY market ORDER BY total_customers DESC)
+       AS INTEGER) AS rank FROM t"""
+
+TOP_STORES_PER_MONTH_SQL = f"""
+WITH {_PAIRS}
+SELECT * FROM (SELECT year_month, store_id, num_customers,
+  CAST(rank() OVER (PARTITION BY year_month ORDER BY num_customers DESC) AS INTEGER) AS rank FROM tot)
+WHERE rank <= 10"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH {_PAIRS}
+SELECT t.store_id, t.year_month, t.num_customers,
+  CAST(coalesce((SELECT p.num_customers FROM tot p WHERE p.store_id = t.store_id AND p.year_month =
+    strftime(CAST(t.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')), 0) AS BIGINT) AS prev_month_customers,
+  CAST(coalesce((SELECT p.num_customers FROM tot p WHERE p.store_id = t.store_id AND p.year_month =
+    strftime(CAST(t.year_month || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m')), 0) AS BIGINT) AS prev_year_customers
+FROM tot t"""
+
+CUMULATIVE_ACQUISITIONS_SQL = f"""
+WITH {_PAIRS}
+SELECT store_id, year_month, num_customers,
+  CAST(sum(num_customers) OVER (PARTITION BY store_id ORDER BY year_month) AS BIGINT) AS cumulative_customers
+FROM tot"""
+
+ALL_STORE_VS_MARKET_SQL = f"""
+WITH {_PAIRS}, sm AS (SELECT store_id, market FROM ({_STORE_MARKETS}) WHERE market_id IS NOT NULL
+                      AND store_id IN (SELECT store_id FROM b)),
+mk AS (SELECT market, year_month, count(*) AS n FROM ({_COHORT}) WHERE distance_miles <= 20 GROUP BY 1, 2),
+keys AS (SELECT sm.store_id, sm.market, tot.year_month FROM sm JOIN tot ON tot.store_id = sm.store_id
+         UNION SELECT sm.store_id, sm.market, mk.year_month FROM sm JOIN mk ON mk.market = sm.market),
+v AS (SELECT k.store_id, k.market, k.year_month, CAST(coalesce(t.num_customers, 0) AS BIGINT) AS store_customers,
+             CAST(coalesce(mk.n, 0) AS BIGINT) AS market_customers
+      FROM keys k LEFT JOIN tot t ON t.store_id = k.store_id AND t.year_month = k.year_month
+      LEFT JOIN mk ON mk.market = k.market AND mk.year_month = k.year_month)
+SELECT *, CASE WHEN market_customers > 0 THEN store_customers / market_customers END AS share FROM v
+WHERE store_customers > 0 OR market_customers > 0"""
+
+PARAMETER_GRID_RUN_SQL = f"""
+WITH acq AS ({_ACQ}), sweep AS ({_sweep_parts((10, 20, 50))}),
+mk AS (SELECT DISTINCT market FROM ({_COHORT})), r AS (SELECT * FROM (VALUES (10), (20), (50)) v(radius_miles))
+SELECT s.store_id, mk.market, s.radius_miles, s.num_customers AS store_customers,
+  (SELECT count(*) FROM ({_COHORT}) c WHERE c.market = mk.market AND c.distance_miles <= s.radius_miles)
+    AS market_customers
+FROM sweep s CROSS JOIN mk"""
+
+CATCHMENT_OVERLAP_PAIRS_SQL = f"""
+WITH acq AS (SELECT row_number() OVER () AS rid, * FROM ({_ACQ}) WHERE {_RANGE}),
+b AS ({_bounds(20, _ELIGIBLE)}),
+pairs AS (SELECT b.store_id, acq.rid FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north
+          AND acq.longitude BETWEEN b.west AND b.east),
+own AS (SELECT store_id, count(*) AS n FROM pairs GROUP BY 1)
+SELECT x.store_id AS store_a, y.store_id AS store_b, count(*) AS shared_rows,
+       any_value(oa.n) AS rows_a, any_value(ob.n) AS rows_b
+FROM pairs x JOIN pairs y ON x.rid = y.rid AND x.store_id < y.store_id
+JOIN own oa ON oa.store_id = x.store_id JOIN own ob ON ob.store_id = y.store_id
+GROUP BY 1, 2"""
+
+EXCLUSIVE_CATCHMENT_CUSTOMERS_SQL = f"""
+WITH acq AS (SELECT row_number() OVER () AS rid, * FROM ({_ACQ}) WHERE {_RANGE}),
+b AS ({_bounds(20, _ELIGIBLE)}),
+pairs AS (SELECT b.store_id, acq.rid FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north
+          AND acq.longitude BETWEEN b.west AND b.east),
+k AS (SELECT rid, count(*) AS boxes FROM pairs GROUP BY rid)
+SELECT p.store_id, count(*) AS total_rows, count(*) FILTER (WHERE k.boxes = 1) AS exclusive_rows
+FROM pairs p JOIN k ON k.rid = p.rid GROUP BY 1"""
+
+STORE_COVERAGE_GAPS_SQL = f"""
+WITH acq AS (SELECT * FROM ({_ACQ}) WHERE {_RANGE} AND latitude IS NOT NULL AND longitude IS NOT NULL),
+b AS ({_bounds(20, _ELIGIBLE)})
+SELECT upper(trim(state)) AS state_key, count(*) AS total_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM b WHERE acq.latitude BETWEEN b.south AND b.north
+                                          AND acq.longitude BETWEEN b.west AND b.east)) AS uncovered_rows
+FROM acq GROUP BY 1"""
+
+_TRAVEL = f"""SELECT c.store_id, {_hav('c.latitude', 'c.longitude', 'e.latitude', 'e.longitude')} AS travel
+FROM ({_COHORT}) c JOIN ({_ELIGIBLE}) e ON e.store_id = c.store_id
+WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL"""
+
+FIRST_PURCHASE_TRAVEL_SQL = f"""
+SELECT store_id, count(*) AS customers, avg(travel) AS mean_miles, max(travel) AS max_miles,
+       count(*) FILTER (WHERE travel <= 20) AS within_20 FROM ({_TRAVEL}) GROUP BY store_id"""
+
+NEAREST_STORE_SQL = f"""
+WITH p AS (SELECT DISTINCT customer_id, address_id, latitude, longitude FROM ({_ACQ})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT p.*, e.store_id, {_hav('p.latitude', 'p.longitude', 'e.latitude', 'e.longitude')} AS distance_miles
+      FROM p CROSS JOIN ({_ELIGIBLE}) e)
+SELECT customer_id, address_id, latitude, longitude, store_id, distance_miles FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, address_id, latitude, longitude
+                               ORDER BY distance_miles, store_id) AS rn FROM d) WHERE rn = 1"""
+
+NEW_CUSTOMER_ANOMALIES_SQL = f"""
+WITH {_PAIRS},
+span AS (SELECT store_id, min(CAST(year_month || '-01' AS DATE)) AS lo, max(CAST(year_month || '-01' AS DATE)) AS hi
+         FROM tot GROUP BY 1),
+mon AS (SELECT store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span),
+dense AS (SELECT mon.store_id, mon.m, coalesce(t.num_customers, 0) AS n FROM mon
+          LEFT JOIN tot t ON t.store_id = mon.store_id AND CAST(t.year_month || '-01' AS DATE) = mon.m),
+w AS (SELECT *, count(*) OVER h AS k, avg(n) OVER h AS baseline_mean, stddev_pop(n) OVER h AS baseline_sd
+      FROM dense WINDOW h AS (PARTITION BY store_id ORDER BY m ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT store_id, strftime(m, '%Y-%m') AS year_month, CAST(n AS BIGINT) AS num_customers, baseline_mean, baseline_sd
+FROM w WHERE k >= 6 AND baseline_sd > 0 AND abs(n - baseline_mean) > 3 * baseline_sd"""
