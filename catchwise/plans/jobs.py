@@ -459,3 +459,95 @@ def acquisition_forecast(spark: SparkSession, base_dir: str, radius: float = RAD
     """Six-month linear-trend forecast of each store's catchment rows."""
     t = Tables(spark, base_dir)
     return N.acquisition_forecast(_acquired(t), _active(t), radius, start, end)
+
+
+# ---------------------------------------------------------------- ingest, snapshots, dashboard
+
+from catchwise.operators import households as H
+from catchwise.plans import ingest as I
+
+UPSERT_CUTOFF = "2022-07-01 00:00:00"
+
+
+def receipt_ingest(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed, de-duplicated receipt lines with issue flags, published by close month."""
+    return I.receipt_ingest(Tables(spark, base_dir).raw("receipt_lines"), _out_root(spark, out_root))
+
+
+def customer_location_ingest(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed, de-duplicated customer locations with NaN as null and a coordinate flag."""
+    return I.customer_location_ingest(Tables(spark, base_dir).raw("customer_locations"),
+                                      _out_root(spark, out_root))
+
+
+def first_purchase_upsert(spark: SparkSession, base_dir: str, cutoff: str = UPSERT_CUTOFF,
+                          out_root: str | None = None) -> DataFrame:
+    """Build first purchases from lines loaded before `cutoff`, then merge the later lines in."""
+    import uuid
+    root = f"{_out_root(spark, out_root)}/upsert-{uuid.uuid4().hex[:8]}"
+    earlier, later = I.split_by_load_time(Tables(spark, base_dir).receipt_lines, cutoff)
+    I.upsert_first_purchases(spark, root, earlier)
+    return I.upsert_first_purchases(spark, root, later)
+
+
+def acquisition_snapshot_refresh(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish active stores, acquisitions and the market cohort; one (snapshot, rows) row each."""
+    from catchwise.sources.snapshots import current
+    t = Tables(spark, base_dir)
+    root = _out_root(spark, out_root)
+    publish(_active(t), root, "active_stores")
+    publish(_acquired(t), root, "acquisitions", partition_by=("year_month",))
+    publish(_cohort(t), root, "market_cohort", partition_by=("year_month",))
+    rows = [(n, int(current(spark, root, n)["rows"])) for n in ("active_stores", "acquisitions", "market_cohort")]
+    return spark.createDataFrame(rows, "snapshot string, rows bigint")
+
+
+def household_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers grouped into households by shared addresses."""
+    return H.household_components(Tables(spark, base_dir).customer_locations)
+
+
+def household_acquisitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New households per month."""
+    t = Tables(spark, base_dir)
+    return H.household_acquisitions(H.household_components(t.customer_locations),
+                                    _first_purchase(t.receipt_lines))
+
+
+def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str = STORE_ID, market: str = MARKET,
+                              radius: int = RADIUS, start=START, end=END,
+                              out_root: str | None = None) -> DataFrame:
+    """The comparison rows for one dashboard view; the six side tables are published beside them.
+
+    `start` or `end` given as None default to the first or last acquisition date.
+    Invalid parameters raise ValueError naming the parameter.
+    """
+    t = Tables(spark, base_dir)
+    if not isinstance(radius, int) or isinstance(radius, bool) or not 1 <= radius <= 100:
+        raise ValueError(f"radius must be a whole number of miles from 1 to 100, got {radius!r}")
+    active = _active(t)
+    n = active.where(F.col("store_id") == F.lit(str(store_id))).count()
+    if n != 1:
+        raise ValueError(f"store_id {store_id!r} is on {n} active store rows; exactly one is required")
+    markets = load_markets(t.markets)
+    if market not in {m.name for m in markets}:
+        raise ValueError(f"market {market!r} is not a benchmark market")
+    acquired = _acquired(t)
+    if start is None or end is None:
+        ext = acquired.agg(F.min(F.to_date("closed_at")).alias("lo"), F.max(F.to_date("closed_at")).alias("hi")).first()
+        start = ext["lo"] if start is None else start
+        end = ext["hi"] if end is None else end
+    catchment = C.store_catchment(acquired, active, store_id, radius, start, end)
+    cohort = K.market_cohort(t.receipt_lines, t.customer_locations, markets)
+    s_series = R.store_series(catchment, store_id)
+    m_series = R.market_series(cohort, market, radius)
+    row = C.eligible_stores(active).where(F.col("store_id") == F.lit(str(store_id)))
+    view = f"dashboard/store={store_id}/market={market}/radius={radius}/start={start}/end={end}"
+    root = f"{_out_root(spark, out_root)}/{view}"
+    publish(s_series, root, "store_series")
+    publish(m_series, root, "market_series")
+    publish(R.store_summary(s_series, row, store_id, radius), root, "store_summary")
+    publish(R.market_summary(m_series, radius), root, "market_summary")
+    publish(R.store_monthly(catchment, start, end), root, "store_monthly")
+    publish(R.market_monthly(m_series), root, "market_monthly")
+    return publish(R.compare(s_series, m_series), root, "comparison")

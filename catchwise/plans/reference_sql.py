@@ -531,3 +531,48 @@ w AS (SELECT *, count(*) OVER h AS k, avg(n) OVER h AS baseline_mean, stddev_pop
       FROM dense WINDOW h AS (PARTITION BY store_id ORDER BY m ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
 SELECT store_id, strftime(m, '%Y-%m') AS year_month, CAST(n AS BIGINT) AS num_customers, baseline_mean, baseline_sd
 FROM w WHERE k >= 6 AND baseline_sd > 0 AND abs(n - baseline_mean) > 3 * baseline_sd"""
+
+
+# Ingest, maintenance and households --------------------------------------------
+
+RECEIPT_INGEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM receipt_lines),
+t AS (SELECT receipt_id, line_no, customer_id, nullif(trim(store_id), '') AS store_id, closed_at, amount, sku,
+             quantity, loaded_at FROM d)
+SELECT *, strftime(closed_at, '%Y-%m') AS closed_month,
+       CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN closed_at IS NULL THEN 'no_close_time'
+            WHEN closed_at < TIMESTAMP '2000-01-01' THEN 'placeholder_time' WHEN store_id IS NULL THEN 'no_store'
+       END AS issue FROM t"""
+
+CUSTOMER_LOCATION_INGEST_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM customer_locations),
+t AS (SELECT customer_id, address_id, address1, address2, city, state, zip,
+             {_NN.format(c='latitude')} AS latitude, {_NN.format(c='longitude')} AS longitude, placekey_dlu,
+             {", ".join(f"{_NN.format(c=f'd{k}')} AS d{k}" for k in range(6))} FROM d)
+SELECT *, coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS point_ok FROM t"""
+
+FIRST_PURCHASE_UPSERT_SQL = _FIRST
+
+ACQUISITION_SNAPSHOT_REFRESH_SQL = f"""
+SELECT 'active_stores' AS snapshot, count(*) AS rows FROM ({_ACTIVE})
+UNION ALL SELECT 'acquisitions', count(*) FROM ({_ACQ})
+UNION ALL SELECT 'market_cohort', count(*) FROM ({_COHORT})"""
+
+_HOUSEHOLDS = """
+WITH RECURSIVE e AS (SELECT DISTINCT customer_id, address_id FROM customer_locations),
+cc AS (SELECT DISTINCT a.customer_id AS c, b.customer_id AS d FROM e a JOIN e b ON a.address_id = b.address_id),
+reach(c, d) AS (SELECT c, d FROM cc UNION SELECT reach.c, cc.d FROM reach JOIN cc ON reach.d = cc.c)
+SELECT c AS customer_id, min(d) AS household_id, count(DISTINCT d) AS household_size FROM reach GROUP BY c"""
+
+HOUSEHOLD_COMPONENTS_SQL = _HOUSEHOLDS
+
+HOUSEHOLD_ACQUISITIONS_SQL = f"""
+WITH h AS ({_HOUSEHOLDS}),
+f AS (SELECT * FROM ({_FIRST}) WHERE closed_at IS NOT NULL),
+m AS (SELECT h.household_id, f.customer_id, f.year_month, f.closed_at FROM h JOIN f ON f.customer_id = h.customer_id),
+hf AS (SELECT household_id, strftime(min(closed_at), '%Y-%m') AS hm FROM m GROUP BY 1)
+SELECT hf.hm AS year_month, count(DISTINCT hf.household_id) AS new_households,
+       count(*) FILTER (WHERE m.year_month = hf.hm) AS new_customers_in_them
+FROM hf JOIN m ON m.household_id = hf.household_id GROUP BY 1"""
+
+STORE_VS_MARKET_DASHBOARD_SQL = STORE_VS_MARKET_SQL
