@@ -35,7 +35,11 @@ def acquisitions(lines: DataFrame, locations: DataFrame, tenure: DataFrame) -> D
 
     `locations` must already carry NaN as null (see `sources.tables.read`).
     """
-    first = first_purchase_times(lines)
+    return attach_addresses(first_purchase_times(lines), locations, tenure)
+
+
+def attach_addresses(first: DataFrame, locations: DataFrame, tenure: DataFrame) -> DataFrame:
+    """Acquisitions rows for given dated first purchases (customer_id, closed_at, year_month)."""
     loc = locations.select("customer_id", "address_id", "address1", "address2", "city",
                            F.coalesce(F.col("state"), F.lit("")).alias("state"), "zip",
                            "latitude", "longitude", "placekey_dlu")
