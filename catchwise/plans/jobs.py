@@ -551,3 +551,10 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
     publish(R.store_monthly(catchment, start, end), root, "store_monthly")
     publish(R.market_monthly(m_series), root, "market_monthly")
     return publish(R.compare(s_series, m_series), root, "comparison")
+
+
+def market_center_search(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """k-means centres of acquired addresses outside every market's cutoff."""
+    from catchwise.operators.clustering import market_centres, uncovered_points
+    t = Tables(spark, base_dir)
+    return market_centres(uncovered_points(_acquired(t), load_markets(t.markets)), k=k)

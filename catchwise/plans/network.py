@@ -205,21 +205,36 @@ def approx_travel_quantiles(cohort: DataFrame, active: DataFrame, accuracy: int
         "store_id", "customers", F.col("_q")[0].alias("p50_miles"), F.col("_q")[1].alias("p90_miles"))
 
 
+def distinct_per_group(df: DataFrame, keys: list[str], item: str, out: str, method: str = "exact",
+                       rsd: float = 0.01) -> DataFrame:
+    """Distinct `item` per group as a double.
+
+    "exact" deduplicates (group, item) with map-side combine and then counts,
+    so every group is within any error bound.  "sketch" uses HyperLogLog++
+    (`approx_count_distinct`), whose buffers are smaller but whose estimate
+    can miss a small group by a register collision.
+    """
+    if method == "sketch":
+        return df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).cast("double").alias(out))
+    return (df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("_r"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(out)))
+
+
 def approx_catchment_distinct_customers(acquired: DataFrame, active: DataFrame, radius: float, start, end,
-                                        rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per store box and month."""
+                                        method: str = "exact") -> DataFrame:
+    """Distinct customers per store box and month (see `distinct_per_group` for the methods)."""
     boxes = _boxes(active, radius).select("store_id", "south", "north", "west", "east")
     pts = C.weighted_points(acquired, start, end, keys=("year_month", "customer_id"))
-    return (C.box_join(pts, boxes, C.cell_size_for(radius))
-            .groupBy("store_id", "year_month")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+    pairs = C.box_join(pts, boxes, C.cell_size_for(radius))
+    return distinct_per_group(pairs, ["store_id", "year_month"], "customer_id", "approx_customers", method)
 
 
-def approx_store_shoppers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known shoppers per trimmed store code and month."""
-    return (lines.where(F.col("customer_id").isNotNull() & F.col("closed_at").isNotNull())
-            .groupBy(F.trim("store_id").alias("store_key"), F.date_format("closed_at", "yyyy-MM").alias("year_month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_shoppers")))
+def approx_store_shoppers(lines: DataFrame, method: str = "exact") -> DataFrame:
+    """Distinct known shoppers per trimmed store code and month (see `distinct_per_group`)."""
+    known = (lines.where(F.col("customer_id").isNotNull() & F.col("closed_at").isNotNull())
+             .select(F.trim("store_id").alias("store_key"),
+                     F.date_format("closed_at", "yyyy-MM").alias("year_month"), "customer_id"))
+    return distinct_per_group(known, ["store_key", "year_month"], "customer_id", "approx_shoppers", method)
 
 
 def nearest_store(acquired: DataFrame, active: DataFrame, search_radii=(25.0, 200.0, 1600.0)) -> DataFrame:
