@@ -87,6 +87,7 @@ def test_forecast_matches_least_squares(spark):
 
 
 def test_kmeans_recovers_planted_centres(spark):
+    # Made-up customer addresses around three planted centres.
     rng = np.random.default_rng(11)
     centres = [(40.0, -100.0), (45.0, -80.0), (35.0, -115.0)]
     rows = []

@@ -12,6 +12,7 @@ from catchwise.operators import catchment as C
 from catchwise.operators.first_purchase import first_purchase
 from catchwise.sources.schemas import RECEIPT_LINES, STORES
 
+# Stores, markets, receipts and addresses below are made up for these tests.
 MARKETS = [Market(i, f"M{i}", 30.0, -95.0, 100.0, 1 if i in (3, 4) else None) for i in range(6)]
 
 
