@@ -1,14 +1,9 @@
 """Households: customers linked by shared addresses, directly or through a chain.
 
-Connected components of the customer-address graph by iterative minimum-label
-propagation: every customer starts with its own id, each round an address
-takes the least label of its customers and each customer the least label of
-its addresses.  Labels only fall, so the loop ends when a round changes
-nothing; the number of rounds is about half the longest chain of shared
-addresses.  Each round is cut from its lineage with a reliable checkpoint in
-the shared `spark.checkpoint.dir`, so a lost executor recomputes one round,
-not the whole history.  Both aggregations combine map-side, so an address
-shared by a large share of all customers is reduced before any shuffle.
+Every customer of an address is linked to the least customer there, which combines map-side, so an
+address shared by a large share of all customers is reduced before any shuffle.  The households are
+the connected components of these links, found in a number of rounds that grows with the logarithm
+of the longest chain of shared addresses.
 """
 
 from __future__ import annotations
@@ -16,21 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchwise.operators.components import connected_components
+
 
 def household_components(locations: DataFrame) -> DataFrame:
     """(customer_id, household_id = least customer id of the component, household_size)."""
-    edges = locations.select("customer_id", "address_id").distinct().checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    while True:
-        per_address = (edges.join(labels, "customer_id")
-                       .groupBy("address_id").agg(F.min("label").alias("label")))
-        updated = (edges.join(per_address, "address_id")
-                   .groupBy("customer_id").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (updated.alias("n").join(labels.alias("o"), "customer_id")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    edges = locations.select("customer_id", "address_id").distinct()
+    heads = edges.groupBy("address_id").agg(F.min("customer_id").alias("head"))
+    labels = (connected_components(edges.join(heads, "address_id", "left").select("customer_id", F.coalesce("head", "customer_id").alias("head")),
+                                   "customer_id", "head")
+              .select(F.col("node").alias("customer_id"), F.col("component").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("household_id"), F.col("household_size").cast("bigint"))
