@@ -135,7 +135,7 @@ def quality_verdicts(docs: DataFrame, piece_model: str | None = None, *, doc_id:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = measured.select("*", failed.alias("base_failed"),
                                F.coalesce("lang", "script").alias("band"),
-                               F.floor(F.log2(F.col("n_tokens") + 1)).alias("octave")).checkpoint()
+                               F.floor(F.log2(F.col("n_words") + 1)).alias("octave")).checkpoint()
     names = list(LEAST_BAND)
     bands = measured.where(~F.col("base_failed")).groupBy("band", "octave").agg(
         *[F.percentile_approx(c, [0.1, 0.5, 0.9], 1000).alias(f"_{c}") for c in names])
