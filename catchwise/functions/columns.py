@@ -53,6 +53,6 @@ def as_date(value) -> _dt.date:
 
 
 def trimmed(c: Column | str) -> Column:
-    """Text with leading and trailing spaces removed."""
+    """Text without leading and trailing white space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c)
+    return F.trim(c, F.lit(" \t\n\r\f\v\u00a0"))

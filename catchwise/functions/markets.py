@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from catchwise.functions.columns import nan_to_null
 from catchwise.functions.geo import haversine_miles
+from catchwise.sources.schemas import SCHEMAS
 
-# Largest market list accepted; the list is a fixed dimension, read to the driver once.
-MAX_MARKETS = 256
+# Markets that customer addresses have a distance to; the rule can use no others.
+MEASURED_MARKETS = {int(f.name[1:]) for f in SCHEMAS["customer_locations"].fields if f.name[0] == "d" and f.name[1:].isdigit()}
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,16 @@ class Market:
 
 
 def load_markets(markets: DataFrame) -> list[Market]:
-    """Read the market list to the driver, checking that it is a small dimension table."""
+    """Read the market list to the driver; each market needs a stored distance, which bounds the list."""
     rows = (
         markets.select("market_id", "market_name", "latitude", "longitude", "cutoff_miles", "rival_group")
         .orderBy("market_id")
-        .limit(MAX_MARKETS + 1)
+        .limit(len(MEASURED_MARKETS) + 1)
         .collect()
     )
-    if len(rows) > MAX_MARKETS:
-        raise ValueError(f"more than {MAX_MARKETS} benchmark markets; the rule is built per market")
+    unknown = [r.market_id for r in rows if r.market_id not in MEASURED_MARKETS]
+    if unknown or len(rows) > len(MEASURED_MARKETS):
+        raise ValueError(f"customer addresses have no distance to market {unknown or 'ids that repeat'}")
     return [
         Market(int(r.market_id), r.market_name, float(r.latitude), float(r.longitude),
                float(r.cutoff_miles), None if r.rival_group is None else int(r.rival_group))

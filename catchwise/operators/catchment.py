@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchwise.functions.columns import is_present, ts_literal
+from catchwise.functions.columns import is_present, trimmed, ts_literal
 from catchwise.functions.geo import (EARTH_RADIUS_MILES, box_bounds, haversine_miles, in_box,
                                      lat_half_height_deg)
 
@@ -43,9 +43,9 @@ def active_stores(stores_raw: DataFrame, excluded=EXCLUDED_STORE_IDS) -> DataFra
     """Open physical stores with a latitude; every column unchanged plus `coordinates`.
 
     Open means open_status is 'TRUE' in any letter case, ignoring surrounding
-    spaces.  A missing longitude does not exclude a store (it just never matches).
+    white space.  A missing longitude does not exclude a store (it just never matches).
     """
-    is_open = F.upper(F.trim(F.col("open_status"))) == F.lit("TRUE")
+    is_open = F.upper(trimmed("open_status")) == F.lit("TRUE")
     return (stores_raw
             .where(is_open & F.col("store_id").isNotNull() & ~F.col("store_id").isin(list(excluded))
                    & is_present("latitude"))

@@ -32,8 +32,12 @@ def market_centres(points: DataFrame, k: int = 6, seed: int = 7, cover_miles: fl
 
     Columns: cluster_id, latitude, longitude, customers (rows assigned),
     distinct_customers, mean_miles and max_miles (distance of members to the
-    centre), within_cover (members within `cover_miles`).
+    centre), within_cover (members within `cover_miles`).  No points have no centres.
     """
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame(
+            [], "cluster_id int, latitude double, longitude double, customers bigint, distinct_customers bigint, "
+                "mean_miles double, max_miles double, within_cover bigint")
     lat, lon = F.radians("latitude"), F.radians("longitude")
     vec = points.select("customer_id", "latitude", "longitude",
                         (F.cos(lat) * F.cos(lon)).alias("_x"), (F.cos(lat) * F.sin(lon)).alias("_y"),

@@ -160,7 +160,7 @@ def address_source_mismatch(locations: DataFrame, bridge: DataFrame, addresses:
 
 def acquisitions_by_state(acquired: DataFrame) -> DataFrame:
     """Distinct new customers per normalised state and month."""
-    return (acquired.groupBy(F.upper(F.trim("state")).alias("state_key"), "year_month")
+    return (acquired.groupBy(F.upper(trimmed("state")).alias("state_key"), "year_month")
             .agg(F.count_distinct("customer_id").alias("customers")))
 
 

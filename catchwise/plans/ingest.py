@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwise.functions.columns import month_label, nan_to_null, ts_literal
+from catchwise.functions.columns import month_label, nan_to_null, trimmed, ts_literal
 from catchwise.operators.first_purchase import first_purchase, merge_first_purchases
 from catchwise.sources.snapshots import publish, read_current
 
@@ -25,7 +25,7 @@ PLACEHOLDER_BEFORE = "2000-01-01"
 def clean_receipts(lines_raw: DataFrame) -> DataFrame:
     """Distinct raw lines with a trimmed store code, the close month and the first issue found."""
     d = lines_raw.distinct()
-    store = F.trim(F.col("store_id"))
+    store = trimmed("store_id")
     store = F.when(store == "", F.lit(None).cast("string")).otherwise(store)
     issue = (F.when(F.col("customer_id").isNull(), "no_customer")
              .when(F.col("closed_at").isNull(), "no_close_time")

@@ -8,9 +8,12 @@ under `out_root`, by default the shared folder of `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchwise.functions.columns import as_date
 from catchwise.functions.markets import load_markets
 from catchwise.operators import catchment as C
 from catchwise.operators import cohort as K
@@ -19,6 +22,8 @@ from catchwise.plans import reports as R
 from catchwise.sources.snapshots import publish, shared_root
 from catchwise.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 STORE_ID = "4"
 MARKET = "Cypress Landing"
 RADIUS = 20
@@ -81,8 +86,14 @@ def market_cohort(spark: SparkSession, base_dir: str, out_root: str | None = Non
 # ---------------------------------------------------------------- stores and catchments
 
 def active_stores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Open physical stores with a latitude, all master columns plus coordinates."""
-    return _active(Tables(spark, base_dir))
+    """Open physical stores with a latitude, all master columns plus coordinates.
+
+    Ids on more than one such row are reported in the log: the catchment jobs leave them out.
+    """
+    active = _active(Tables(spark, base_dir))
+    for row in C.duplicate_active_ids(active).orderBy("store_id").toLocalIterator():
+        logger.warning("store %s is on %d active rows", row["store_id"], row["rows"])
+    return active
 
 
 def catchment_bounds(spark: SparkSession, base_dir: str, radius: float = RADIUS) -> DataFrame:
@@ -441,6 +452,17 @@ def approx_store_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.approx_store_shoppers(Tables(spark, base_dir).receipt_lines)
 
 
+def store_penetration(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START, end=END) -> DataFrame:
+    """New customers won in each store's catchment per month, against the store's distinct shoppers."""
+    t = Tables(spark, base_dir)
+    return N.store_penetration(_acquired(t), _active(t), t.receipt_lines, radius, start, end)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str, observed_until="2023-01-01 00:00:00") -> DataFrame:
+    """Share of each month's new customers who buy again within 3, 6 and 12 months, per channel."""
+    return N.cohort_retention(Tables(spark, base_dir).receipt_lines, observed_until)
+
+
 def nearest_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest eligible store of every located acquired address."""
     t = Tables(spark, base_dir)
@@ -523,6 +545,7 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
     Invalid parameters raise ValueError naming the parameter.
     """
     t = Tables(spark, base_dir)
+    shared_root(spark)
     if not isinstance(radius, int) or isinstance(radius, bool) or not 1 <= radius <= 100:
         raise ValueError(f"radius must be a whole number of miles from 1 to 100, got {radius!r}")
     active = _active(t)
@@ -537,15 +560,17 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
         ext = acquired.agg(F.min(F.to_date("closed_at")).alias("lo"), F.max(F.to_date("closed_at")).alias("hi")).first()
         start = ext["lo"] if start is None else start
         end = ext["hi"] if end is None else end
-    catchment = C.store_catchment(acquired, active, store_id, radius, start, end)
+    if start is not None and end is not None and as_date(start) > as_date(end):
+        raise ValueError(f"start {start} is after end {end}")
+    catchment = C.store_catchment(acquired, active, store_id, radius, start, end).checkpoint()
     cohort = K.market_cohort(t.receipt_lines, t.customer_locations, markets)
     s_series = R.store_series(catchment, store_id)
     m_series = R.market_series(cohort, market, radius)
     row = C.eligible_stores(active).where(F.col("store_id") == F.lit(str(store_id)))
     view = f"dashboard/store={store_id}/market={market}/radius={radius}/start={start}/end={end}"
     root = f"{_out_root(spark, out_root)}/{view}"
-    publish(s_series, root, "store_series")
-    publish(m_series, root, "market_series")
+    s_series = publish(s_series, root, "store_series")
+    m_series = publish(m_series, root, "market_series")
     publish(R.store_summary(s_series, row, store_id, radius), root, "store_summary")
     publish(R.market_summary(m_series, radius), root, "market_summary")
     publish(R.store_monthly(catchment, start, end), root, "store_monthly")

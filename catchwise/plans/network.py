@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchwise.functions.columns import is_present
+from catchwise.functions.channels import selling_channel
+from catchwise.functions.columns import as_date, is_present, trimmed, ts_literal
 from catchwise.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from catchwise.functions.markets import Market
 from catchwise.operators import catchment as C
+from catchwise.operators.first_purchase import first_purchase
 from catchwise.plans.audits import store_market_assignment
 
 
@@ -170,7 +172,7 @@ def exclusive_catchment_customers(acquired: DataFrame, active: DataFrame, radius
 def store_coverage_gaps(acquired: DataFrame, active: DataFrame, radius: float, start, end) -> DataFrame:
     """Per normalised state: dated, located acquisitions rows and those inside no store box."""
     pts = (C.weighted_points(acquired, start, end, keys=("state",))
-           .withColumn("state_key", F.upper(F.trim("state"))).drop("state"))
+           .withColumn("state_key", F.upper(trimmed("state"))).drop("state"))
     spots = pts.select("latitude", "longitude").distinct()
     boxes = _boxes(active, radius).select("south", "north", "west", "east")
     covered = (C.box_join(spots, boxes, C.cell_size_for(radius)).select("latitude", "longitude").distinct()
@@ -205,23 +207,21 @@ def approx_travel_quantiles(cohort: DataFrame, active: DataFrame, accuracy: int
         "store_id", "customers", F.col("_q")[0].alias("p50_miles"), F.col("_q")[1].alias("p90_miles"))
 
 
-def distinct_per_group(df: DataFrame, keys: list[str], item: str, out: str, method: str = "exact",
-                       rsd: float = 0.01) -> DataFrame:
+def distinct_per_group(df: DataFrame, keys: list[str], item: str, out: str, method: str = "sketch") -> DataFrame:
     """Distinct `item` per group as a double.
 
-    "exact" deduplicates (group, item) with map-side combine and then counts,
-    so every group is within any error bound.  "sketch" uses HyperLogLog++
-    (`approx_count_distinct`), whose buffers are smaller but whose estimate
-    can miss a small group by a register collision.
+    "sketch" merges one small HyperLogLog sketch per group and task, so no item is shuffled; groups
+    of up to some thousand items come out exact, larger ones within about one percent.  "exact"
+    deduplicates (group, item) with map-side combine and then counts.
     """
     if method == "sketch":
-        return df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).cast("double").alias(out))
+        return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(item, F.lit(14))).cast("double").alias(out))
     return (df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("_r"))
             .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(out)))
 
 
 def approx_catchment_distinct_customers(acquired: DataFrame, active: DataFrame, radius: float, start, end,
-                                        method: str = "exact") -> DataFrame:
+                                        method: str = "sketch") -> DataFrame:
     """Distinct customers per store box and month (see `distinct_per_group` for the methods)."""
     boxes = _boxes(active, radius).select("store_id", "south", "north", "west", "east")
     pts = C.weighted_points(acquired, start, end, keys=("year_month", "customer_id"))
@@ -229,10 +229,10 @@ def approx_catchment_distinct_customers(acquired: DataFrame, active: DataFrame,
     return distinct_per_group(pairs, ["store_id", "year_month"], "customer_id", "approx_customers", method)
 
 
-def approx_store_shoppers(lines: DataFrame, method: str = "exact") -> DataFrame:
+def approx_store_shoppers(lines: DataFrame, method: str = "sketch") -> DataFrame:
     """Distinct known shoppers per trimmed store code and month (see `distinct_per_group`)."""
     known = (lines.where(F.col("customer_id").isNotNull() & F.col("closed_at").isNotNull())
-             .select(F.trim("store_id").alias("store_key"),
+             .select(trimmed("store_id").alias("store_key"),
                      F.date_format("closed_at", "yyyy-MM").alias("year_month"), "customer_id"))
     return distinct_per_group(known, ["store_key", "year_month"], "customer_id", "approx_shoppers", method)
 
@@ -297,22 +297,22 @@ def new_customer_anomalies(acquired: DataFrame, active: DataFrame, radius: float
 
 
 def acquisition_forecast(acquired: DataFrame, active: DataFrame, radius: float, start, end,
-                         horizon: int = 6, history: int = 12) -> DataFrame:
-    """Linear-trend forecast of each store's monthly catchment rows for the next `horizon` months.
-
-    Months without rows count 0 between a store's first and last month.  A
-    least-squares line is fitted per store over its last `history` months by
-    plain aggregation (sums of x, y, xy, x^2), then projected forward and
-    floored at 0.  Columns: store_id, year_month, forecast_customers, fitted_months.
+                         horizon: int = 6) -> DataFrame:
+    """Linear-trend forecast of each store's monthly catchment rows for the `horizon` months after `end`.
+
+    The history runs from a store's first month with customers to the month of `end`; months without
+    any count 0, also at its end, so a store that stopped winning customers trends towards 0.  A
+    least-squares line is fitted per store over its whole history by plain aggregation (sums of x, y,
+    xy, x^2), then projected forward and floored at 0.
+    Columns: store_id, year_month, forecast_customers, fitted_months.
     """
     t = C.store_month_totals(acquired, active, radius, start, end).withColumn("_m", _month("year_month"))
-    span = t.groupBy("store_id").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    span = t.groupBy("store_id").agg(F.min("_m").alias("_lo")).withColumn("_hi", F.trunc(F.lit(as_date(end)), "month"))
     months = span.select("store_id", "_hi", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH")))
                          .alias("_m"))
     dense = (months.join(t.select("store_id", "_m", "num_customers"), ["store_id", "_m"], "left")
              .withColumn("y", F.coalesce("num_customers", F.lit(0)).cast("double"))
-             .withColumn("x", -F.months_between("_hi", "_m").cast("double"))
-             .where(F.col("x") > -history))
+             .withColumn("x", -F.months_between("_hi", "_m").cast("double")))
     fit = dense.groupBy("store_id", "_hi").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
@@ -324,3 +324,44 @@ def acquisition_forecast(acquired: DataFrame, active: DataFrame, radius: float,
     return ahead.select("store_id", F.date_format(F.add_months("_hi", F.col("h")), "yyyy-MM").alias("year_month"),
                         F.greatest(F.lit(0.0), F.col("icept") + F.col("slope") * F.col("h")).alias("forecast_customers"),
                         F.col("n").cast("bigint").alias("fitted_months"))
+
+
+def store_penetration(acquired: DataFrame, active: DataFrame, lines: DataFrame, radius: float, start, end) -> DataFrame:
+    """Per eligible store and month: distinct new customers in its box, distinct shoppers, their ratio.
+
+    The ratio can exceed 1, as customers won in the catchment may have bought elsewhere; it is null
+    in a month without shoppers.  Both counts are exact.
+    """
+    won = (approx_catchment_distinct_customers(acquired, active, radius, start, end, "exact")
+           .select("store_id", "year_month", F.col("approx_customers").cast("bigint").alias("new_customers")))
+    bought = (approx_store_shoppers(lines.where(C.in_date_range(start, end)), "exact")
+              .select(F.col("store_key").alias("store_id"), "year_month", F.col("approx_shoppers").cast("bigint").alias("shoppers"))
+              .join(C.eligible_stores(active).select("store_id"), "store_id", "left_semi"))
+    none = F.lit(0).cast("bigint")
+    return (won.join(bought, ["store_id", "year_month"], "full")
+            .select("store_id", "year_month", F.coalesce("new_customers", none).alias("new_customers"),
+                    F.coalesce("shoppers", none).alias("shoppers"))
+            .withColumn("penetration", F.when(F.col("shoppers") > 0, F.col("new_customers") / F.col("shoppers"))))
+
+
+def cohort_retention(lines: DataFrame, observed_until, months: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Share of each month's new customers who buy again within some months, per first channel.
+
+    Only the next purchase decides, and it is one of the two earliest times at which a customer
+    bought.  Ranking keeps those two before the shuffle, so a customer with many lines sends few.
+    Returns are no purchases.  A share is null while its months are not over for the whole cohort.
+    """
+    order = Window.partitionBy("customer_id").orderBy("closed_at")
+    bought = (lines.where("customer_id is not null and closed_at is not null and coalesce(amount, 0) >= 0")
+              .select("customer_id", "closed_at").withColumn("_rank", F.dense_rank().over(order)).where("_rank <= 2")
+              .groupBy("customer_id").agg(F.min("closed_at").alias("_one"), F.max("closed_at").alias("_two")))
+    new = (first_purchase(lines).where("closed_at is not null").join(bought, "customer_id", "left")
+           .select("year_month", selling_channel("store_id").alias("channel"), "closed_at",
+                   F.when(F.col("_one") > F.col("closed_at"), F.col("_one"))
+                   .when(F.col("_two") > F.col("closed_at"), F.col("_two")).alias("_next")))
+    within = lambda n: F.col("_next") <= F.col("closed_at") + F.make_ym_interval(F.lit(0), F.lit(n))
+    known = lambda n: F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), n + 1) <= ts_literal(observed_until)
+    return (new.groupBy("year_month", "channel")
+            .agg(F.count("*").alias("new_customers"), *[F.count_if(within(n)).alias(f"_{n}") for n in months])
+            .select("year_month", "channel", "new_customers",
+                    *[F.when(known(n), F.col(f"_{n}") / F.col("new_customers")).alias(f"share_{n}") for n in months]))

@@ -576,3 +576,23 @@ SELECT hf.hm AS year_month, count(DISTINCT hf.household_id) AS new_households,
 FROM hf JOIN m ON m.household_id = hf.household_id GROUP BY 1"""
 
 STORE_VS_MARKET_DASHBOARD_SQL = STORE_VS_MARKET_SQL
+
+STORE_PENETRATION_SQL = f"""
+WITH acq AS (SELECT * FROM ({_ACQ}) WHERE {_RANGE}), b AS ({_bounds(20, _ELIGIBLE)}),
+won AS (SELECT b.store_id, acq.year_month, count(DISTINCT acq.customer_id) AS n FROM acq JOIN b
+        ON acq.latitude BETWEEN b.south AND b.north AND acq.longitude BETWEEN b.west AND b.east GROUP BY 1, 2),
+bought AS (SELECT trim(r.store_id) AS store_id, strftime(r.closed_at, '%Y-%m') AS year_month, count(DISTINCT r.customer_id) AS n
+           FROM receipt_lines r WHERE r.{_RANGE} AND r.customer_id IS NOT NULL AND trim(r.store_id) IN (SELECT store_id FROM b) GROUP BY 1, 2)
+SELECT store_id, year_month, coalesce(won.n, 0) AS new_customers, coalesce(bought.n, 0) AS shoppers,
+       coalesce(won.n, 0) / bought.n AS penetration
+FROM won FULL JOIN bought USING (store_id, year_month)"""
+
+COHORT_RETENTION_SQL = f"""
+WITH f AS (SELECT customer_id, closed_at, year_month, CASE WHEN store_id = '99' THEN 'ECOMM' WHEN store_id IN ('50', '200')
+           THEN 'TRENDSEND' ELSE 'STORES' END AS channel FROM ({_FIRST}) WHERE closed_at IS NOT NULL),
+n AS (SELECT f.customer_id, min(r.closed_at) AS again FROM f JOIN receipt_lines r ON r.customer_id = f.customer_id
+      AND r.closed_at > f.closed_at AND coalesce(r.amount, 0) >= 0 GROUP BY 1)
+SELECT year_month, channel, count(*) AS new_customers,
+""" + ",\n".join(f"""CASE WHEN CAST(year_month || '-01' AS TIMESTAMP) + INTERVAL {m + 1} MONTH <= TIMESTAMP '2023-01-01' THEN
+count(*) FILTER (WHERE again <= closed_at + INTERVAL {m} MONTH) / count(*) END AS share_{m}""" for m in (3, 6, 12)) + """
+FROM f LEFT JOIN n USING (customer_id) GROUP BY 1, 2"""

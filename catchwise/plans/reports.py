@@ -54,12 +54,12 @@ def compare(store_s: DataFrame, market_s: DataFrame) -> DataFrame:
 def comparison_null_audit(store_s: DataFrame, market_s: DataFrame) -> DataFrame:
     """Missing store counts before and after filling them from the market counts.
 
-    The two series are matched on (year_month, series) by a full outer join;
-    their labels differ, so no row matches.
+    Rows of the two series match on (year_month, series).  Their labels differ, so none ever does,
+    and matching them comes down to stacking them.
     """
     s = store_s.select("year_month", "series", F.col("num_customers").alias("_store_n"))
     m = market_s.select("year_month", "series", F.col("num_customers").alias("_market_n"))
-    merged = s.join(m, ["year_month", "series"], "full")
+    merged = s.unionByName(m, allowMissingColumns=True)
     return merged.agg(
         F.count(F.lit(1)).alias("merged_rows"),
         F.count_if(F.col("_store_n").isNull()).alias("missing_before"),

@@ -1,5 +1,6 @@
 """Approximate counts against exact ones, the forecast against numpy, k-means on planted clusters."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -57,33 +58,25 @@ def test_approx_travel_quantiles_rank(spark):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def test_forecast_matches_least_squares(spark):
-    base = data_dir("sf0.01")
-    from catchwise.sources.tables import Tables
-    t = Tables(spark, base)
-    totals = C.store_month_totals(J._acquired(t), J._active(t), 20, J.START, J.END).collect()
-    fc = J.acquisition_forecast(spark, base).collect()
-    by_store = {}
-    for r in totals:
-        by_store.setdefault(r.store_id, {})[r.year_month] = r.num_customers
-    checked = 0
-    for sid, months in by_store.items():
-        keys = sorted(months)
-        y0, m0 = map(int, keys[0].split("-"))
-        y1, m1 = map(int, keys[-1].split("-"))
-        span = [(y0 * 12 + m0 - 1 + i) for i in range((y1 * 12 + m1) - (y0 * 12 + m0) + 1)]
-        series = [months.get(f"{v // 12:04d}-{v % 12 + 1:02d}", 0) for v in span][-12:]
-        x = np.arange(-len(series) + 1, 1, dtype=float)
-        if len(series) > 1:
-            slope, icept = np.polyfit(x, np.array(series, dtype=float), 1)
-        else:
-            slope, icept = 0.0, float(series[0])
-        got = sorted((r.year_month, r.forecast_customers) for r in fc if r.store_id == sid)
-        assert len(got) == 6
-        for h, (_, v) in enumerate(got, start=1):
-            assert math.isclose(v, max(0.0, icept + slope * h), rel_tol=1e-6, abs_tol=1e-6)
-        checked += 1
-    assert checked > 0
+def test_forecast_covers_the_months_after_the_history(spark):
+    # Made-up stores far apart: one grows by a customer a month, one stops after its first month.
+    active = spark.createDataFrame([("1", 40.0, -100.0), ("2", 30.0, -90.0)], "store_id string, latitude double, longitude double")
+    rows = [(40.0, -100.0, m) for m in range(1, 7) for _ in range(m)] + [(30.0, -90.0, 1)] * 7
+    acquired = spark.createDataFrame(
+        [(i, lat, lon, dt.datetime(2021, m, 5), f"2021-{m:02d}", "STORES") for i, (lat, lon, m) in enumerate(rows)],
+        "customer_id long, latitude double, longitude double, closed_at timestamp_ntz, year_month string, channel string")
+    got = {(r.store_id, r.year_month): r for r in N.acquisition_forecast(acquired, active, 20, "2021-01-01", "2021-06-30").collect()}
+    months = [f"2021-{m:02d}" for m in range(7, 13)]
+    assert sorted(got) == [(s, m) for s in ("1", "2") for m in months]
+    slope, start = np.polyfit(range(6), [7, 0, 0, 0, 0, 0], 1)
+    for h, month in enumerate(months):
+        assert math.isclose(got["1", month].forecast_customers, 7 + h, rel_tol=1e-9)
+        assert math.isclose(got["2", month].forecast_customers, max(0.0, start + slope * (6 + h)), abs_tol=1e-9)
+        assert got["2", month].fitted_months == 6
+
+
+def test_no_points_have_no_centres(spark):
+    assert market_centres(spark.createDataFrame([], "customer_id long, latitude double, longitude double")).count() == 0
 
 
 def test_kmeans_recovers_planted_centres(spark):
