@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from catchwise.llm.arrays import Codes, Texts, ragged, slices
 
 SPACE = "▁"
-BYTE_PIECES = 3
+#: Stands for "no piece"; ids are smaller.
+NONE = 0xFFFF
 _MOST_PAIRS = 400_000
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -46,68 +47,70 @@ class PieceEncoder:
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         surface = {i: b"" for i in special} | {i: bytes([b]) for b, i in enumerate(self.bytes)} | {self.unknown: " ⁇ ".encode()}
         self.surface = [surface.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.piece)]
+        self.length = [len(p) for p in self.piece]
+        prefixes = ((p[:n] for n in range(len(p) - 1, 0, -1)) for p in self.piece)
+        #: The next shorter piece that begins a piece, or NONE.
+        self.shorter = [next((self.id[q] for q in shorter if q in self.id), NONE) for shorter in prefixes]
         self.matcher = ahocorasick.Automaton()
-        for p in self.id:
-            self.matcher.add_word(p, len(p))
+        for p, i in self.id.items():
+            self.matcher.add_word(p, (len(p) - 1, i))
         self.matcher.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.codes = Codes(lambda chunks: [self.encode_chunk(c.decode("utf-8")) for c in chunks])
 
     def merge(self, text: str) -> list[str]:
         """The definition itself: merge the neighbours with the best score, the leftmost first."""
+        score = lambda a, b: self.score.get(a + b, -np.inf)
         parts = list(text)
-        while True:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores, default=-np.inf)
-            if best == -np.inf:
-                return parts
+        scores = [*map(score, parts, parts[1:])]
+        while (best := max(scores, default=-np.inf)) > -np.inf:
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def compatible(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= _MOST_PAIRS:
-                self.pairs.clear()
-            parts = [left, right] if left else [right]
-            known = self.pairs[left, right] = self.merge(left + right) == parts
+            del scores[at]
+            for k in range(max(at - 1, 0), min(at + 1, len(scores))):
+                scores[k] = score(parts[k], parts[k + 1])
+        return parts
+
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether merging the text of two neighbours (`left` may be NONE) gives just these two again."""
+        if len(self.pairs) >= _MOST_PAIRS:
+            self.pairs.clear()
+        parts = [self.piece[i] for i in (left, right) if i != NONE]
+        known = self.pairs[left << 16 | right] = self.merge("".join(parts)) == parts
         return known
 
     def encode_chunk(self, text: str) -> list[int]:
         """Ids of a text that no piece connects to what stands before or after it."""
         text = text.replace(" ", SPACE)
-        if text in self.id and self.compatible("", text):
-            return [self.id[text]]
-        lengths: list[list[int]] = [[] for _ in text]
-        for last, n in self.matcher.iter(text):
-            lengths[last - n + 1].append(n)
-        failed, parts, choices, at = bytearray(len(text) + 1), [], [], 0
-        left = [*lengths[0]] if text else []
+        longest = [NONE] * (len(text) + 1)
+        for last, (back, i) in self.matcher.iter(text):
+            longest[last - back] = i
+        known, length, shorter = self.pairs.get, self.length, self.shorter
+        failed, parts, at, left, i = bytearray(len(text) + 1), [], 0, NONE, longest[0]
         while at < len(text):
-            if not lengths[at]:
-                parts.append(text[at])
-                choices.append([])
+            if longest[at] == NONE:
+                parts.append(~ord(text[at]))
                 at += 1
-                left = [*lengths[at]] if at < len(text) else []
+                left, i = NONE, longest[at]
                 continue
-            while left:
-                n = left.pop()
-                part = text[at:at + n]
-                if not failed[at + n] and self.compatible(parts[-1] if parts and parts[-1] in self.id else "", part):
-                    parts.append(part)
-                    choices.append(left)
-                    at += n
-                    left = [*lengths[at]] if at < len(text) else []
-                    break
+            while i != NONE:
+                if not failed[at + length[i]]:
+                    fits = known(left << 16 | i)
+                    if fits or fits is None and self.compatible(left, i):
+                        break
+                i = shorter[i]
+            if i != NONE:
+                parts.append(i)
+                at += length[i]
+                left, i = i, longest[at]
             else:
                 failed[at] = 1
-                at -= len(parts.pop())
-                left = choices.pop()
-        out: list[int] = []
-        for part in parts:
-            i = self.id.get(part)
-            out += [i] if i is not None else [self.bytes[b] for b in part.encode()]
-        return out
+                last = parts.pop()
+                at -= length[last]
+                left, i = parts[-1] if parts and parts[-1] >= 0 else NONE, shorter[last]
+        if min(parts, default=0) >= 0:
+            return parts
+        return [i for part in parts for i in ([part] if part >= 0 else map(self.bytes.__getitem__, chr(~part).encode()))]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, without begin and end ids, and where each text's begin."""
