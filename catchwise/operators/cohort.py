@@ -76,7 +76,13 @@ def market_cohort(lines: DataFrame, locations: DataFrame, markets: list[Market],
 
     The window is applied after ranking over all lines, so a returning customer is never new.
     """
-    first = first_purchase(lines).where(F.col("closed_at").between(ts_literal(start), ts_literal(end)))
+    return cohort_of(first_purchase(lines), locations, markets, start, end)
+
+
+def cohort_of(first: DataFrame, locations: DataFrame, markets: list[Market],
+              start=COHORT_START, end=COHORT_END) -> DataFrame:
+    """The market cohort for given first purchases."""
+    first = first.where(F.col("closed_at").between(ts_literal(start), ts_literal(end)))
     addr = first_address(locations.select("customer_id", "address_id", "latitude", "longitude",
                                           *[f"d{m.market_id}" for m in markets]))
     assigned = addr.select("customer_id", "address_id", "latitude", "longitude",

@@ -64,6 +64,20 @@ def _market_series(t: Tables, market, radius) -> DataFrame:
     return R.market_series(_cohort(t), market, radius)
 
 
+def _acquired_and_cohort(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a comparison from one ranking of the receipt lines, which Spark then runs once."""
+    first = _first_purchase(t.receipt_lines)
+    dated = first.where(F.col("closed_at").isNotNull()).select("customer_id", "closed_at", "year_month")
+    return (K.attach_addresses(dated, t.customer_locations, t.customer_tenure),
+            K.cohort_of(first, t.customer_locations, load_markets(t.markets)))
+
+
+def _both_series(t: Tables, store_id, market, radius, start, end) -> tuple[DataFrame, DataFrame]:
+    acquired, cohort = _acquired_and_cohort(t)
+    return (R.store_series(C.store_catchment(acquired, _active(t), store_id, radius, start, end), store_id),
+            R.market_series(cohort, market, radius))
+
+
 # ---------------------------------------------------------------- first purchases
 
 def first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,16 +181,13 @@ def all_market_series(spark: SparkSession, base_dir: str, radius: float = RADIUS
 def store_vs_market(spark: SparkSession, base_dir: str, store_id: str = STORE_ID, market: str = MARKET,
                     radius: float = RADIUS, start=START, end=END) -> DataFrame:
     """Store and market monthly counts stacked in one table."""
-    t = Tables(spark, base_dir)
-    return R.compare(_store_series(t, store_id, radius, start, end), _market_series(t, market, radius))
+    return R.compare(*_both_series(Tables(spark, base_dir), store_id, market, radius, start, end))
 
 
 def comparison_null_audit(spark: SparkSession, base_dir: str, store_id: str = STORE_ID, market: str = MARKET,
                           radius: float = RADIUS, start=START, end=END) -> DataFrame:
     """Missing store counts around the store/market merge."""
-    t = Tables(spark, base_dir)
-    return R.comparison_null_audit(_store_series(t, store_id, radius, start, end),
-                                   _market_series(t, market, radius))
+    return R.comparison_null_audit(*_both_series(Tables(spark, base_dir), store_id, market, radius, start, end))
 
 
 def store_summary(spark: SparkSession, base_dir: str, store_id: str = STORE_ID, radius: float = RADIUS,
@@ -217,8 +228,7 @@ def series_totals(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def channel_pivot(spark: SparkSession, base_dir: str, store_id: str = STORE_ID, market: str = MARKET,
                   radius: float = RADIUS, start=START, end=END) -> DataFrame:
     """Store and market monthly counts with one column per channel."""
-    t = Tables(spark, base_dir)
-    return R.channel_pivot(_store_series(t, store_id, radius, start, end), _market_series(t, market, radius))
+    return R.channel_pivot(*_both_series(Tables(spark, base_dir), store_id, market, radius, start, end))
 
 
 # ---------------------------------------------------------------- all stores at once
@@ -466,6 +476,7 @@ def cohort_retention(spark: SparkSession, base_dir: str, observed_until="2023-01
 def nearest_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest eligible store of every located acquired address."""
     t = Tables(spark, base_dir)
+    shared_root(spark)
     return N.nearest_store(_acquired(t), _active(t))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchwise.functions.channels import selling_channel
 from catchwise.functions.columns import as_date, is_present, trimmed, ts_literal
-from catchwise.functions.geo import EARTH_RADIUS_MILES, haversine_miles
+from catchwise.functions.geo import haversine_miles
 from catchwise.functions.markets import Market
 from catchwise.operators import catchment as C
 from catchwise.operators.first_purchase import first_purchase
@@ -237,45 +237,42 @@ def approx_store_shoppers(lines: DataFrame, method: str = "sketch") -> DataFrame
     return distinct_per_group(known, ["store_key", "year_month"], "customer_id", "approx_shoppers", method)
 
 
-def nearest_store(acquired: DataFrame, active: DataFrame, search_radii=(25.0, 200.0, 1600.0)) -> DataFrame:
+def _round_the_globe(boxes: DataFrame) -> DataFrame:
+    """The boxes, and a copy a full turn away of each that reaches over the 180th meridian."""
+    turns = F.filter(F.array(F.lit(0.0), F.lit(360.0), F.lit(-360.0)),
+                     lambda t: (t == 0) | (F.col("west") + t <= 180) & (F.col("east") + t >= -180))
+    return (boxes.withColumn("_turn", F.explode(turns))
+            .withColumns({"west": F.col("west") + F.col("_turn"), "east": F.col("east") + F.col("_turn")}).drop("_turn"))
+
+
+def nearest_store(acquired: DataFrame, active: DataFrame, search_radii=(25.0, 100.0, 400.0, 1600.0)) -> DataFrame:
     """Each located acquired address's nearest eligible store by great-circle miles.
 
-    Search widens ring by ring: within each radius, candidates come from the
-    circle's bounding box through the grid join, and an address is settled
-    once any store lies within that radius (a nearer store would be inside it
-    too).  Addresses still open after the last ring are matched against every
-    store through one box spanning the globe, which is exact away from the 180th meridian.
+    The search runs over distinct places, not addresses, and widens ring by ring: candidates come
+    from each circle's bounding box through the grid join, and a place is settled once any store
+    lies within the radius (a nearer store would be inside it too).  Only places without a store
+    within the last radius are compared with every store.  Each ring's result is checkpointed, so
+    the plan does not grow, and the search stops when no place is open.
     """
     el = C.eligible_stores(active)
-    pts = (acquired.where(is_present("latitude") & is_present("longitude"))
-           .select("customer_id", "address_id", "latitude", "longitude").distinct())
-    key = ["customer_id", "address_id", "latitude", "longitude"]
-    settled = None
-    remaining = pts
-    rings = [float(r) for r in search_radii] + [EARTH_RADIUS_MILES * 3.1416]
-    for i, r in enumerate(rings):
-        last = i == len(rings) - 1
-        if last:
-            boxes = el.select("store_id", F.col("latitude").alias("store_latitude"),
-                              F.col("longitude").alias("store_longitude"),
-                              F.lit(-90.0).alias("south"), F.lit(90.0).alias("north"),
-                              F.lit(-180.0).alias("west"), F.lit(180.0).alias("east"))
-            cell = 90.0
-        else:
-            boxes = C.circle_bounds(el, r).select("store_id", "store_latitude", "store_longitude",
-                                                  "south", "north", "west", "east")
-            cell = C.cell_size_for(r)
-        cand = C.box_join(remaining, boxes, cell).withColumn(
-            "distance_miles", haversine_miles("latitude", "longitude", "store_latitude", "store_longitude"))
-        if not last:
-            cand = cand.where(F.col("distance_miles") <= F.lit(r))
-        w = Window.partitionBy(*key).orderBy("distance_miles", "store_id")
-        best = (cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-                .select(*key, "store_id", "distance_miles"))
+    addresses = (acquired.where(is_present("latitude") & is_present("longitude"))
+                 .select("customer_id", "address_id", "latitude", "longitude").distinct().checkpoint())
+    place = ["latitude", "longitude"]
+    remaining, settled = addresses.select(*place).distinct(), None
+    globe = (el.select("store_id", F.col("latitude").alias("store_latitude"), F.col("longitude").alias("store_longitude"))
+             .withColumns({"south": F.lit(-90.0), "north": F.lit(90.0), "west": F.lit(-180.0), "east": F.lit(180.0)}))
+    for r in (*search_radii, None):
+        boxes = globe if r is None else _round_the_globe(C.circle_bounds(el, r).drop("radius_miles"))
+        near = C.box_join(remaining, boxes, 90.0 if r is None else C.cell_size_for(r)).select(
+            *place, "store_id", haversine_miles(*place, "store_latitude", "store_longitude").alias("distance_miles"))
+        if r is not None:
+            near = near.where(F.col("distance_miles") <= r)
+        best = near.groupBy(*place).agg(F.min(F.struct("distance_miles", "store_id")).alias("_best")).checkpoint()
         settled = best if settled is None else settled.unionByName(best)
-        if not last:
-            remaining = remaining.join(best.select(*key), key, "left_anti")
-    return settled
+        remaining = remaining.join(best, place, "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
+    return addresses.join(settled, place).select("customer_id", "address_id", *place, "_best.store_id", "_best.distance_miles")
 
 
 def new_customer_anomalies(acquired: DataFrame, active: DataFrame, radius: float, start, end,
