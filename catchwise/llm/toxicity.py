@@ -13,12 +13,12 @@ labelled example of either class every score is the neutral share of toxic examp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwise.llm.arrays import Texts, mix, slices
@@ -27,6 +27,8 @@ TERM_BITS = 20
 FACTORS = 8
 MAX_EXAMPLES = 10_000
 MAX_TERMS = 2048
+#: The least score of a text that counts as toxic.
+TOXIC_FROM = 0.5
 
 #: Letters of any script: ASCII letters and every byte of a longer character.
 LETTER = np.zeros(256, bool)
@@ -131,13 +133,17 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
             "factors": np.frombuffer(rows[0].factors, np.float32).reshape(-1, FACTORS)}
 
 
+def scorer(model: dict) -> Callable[..., Column]:
+    """A function of a text column that gives the probability that each text is toxic."""
+    @F.arrow_udf("double")
+    def toxic_share(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
+        return pa.array(np.concatenate([np.zeros(0), *(score(part.column("text"), model) for part in parts)]))
+
+    return toxic_share
+
+
 def toxicity_scores(docs: DataFrame, model: dict, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, score, predicted) for every document."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            found = score(part.column("text"), model)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
-                                             names=["doc_id", "score", "predicted"])
-
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(run, "doc_id long, score double, predicted int"))
+    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), scorer(model)(F.col(text)).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))

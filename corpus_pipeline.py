@@ -32,10 +32,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, by a machine fitted on the labelled ones."""
-    keyed = _keyed(docs)
+    ship_library(spark)
+    shared_root(spark)
     model = toxicity.train(docs.select("doc_id", "text"), spark.read.parquet(table_path(sf_dir, "labels")))
-    rejected = toxicity.toxicity_scores(keyed, model, doc_id="_key").where("predicted = 1").select(F.col("doc_id").alias("_key"))
-    return keyed.join(rejected, "_key", "left_anti").select(*docs.columns)
+    return docs.where(toxicity.scorer(model)("text") < toxicity.TOXIC_FROM)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
