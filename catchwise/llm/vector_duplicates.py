@@ -4,7 +4,8 @@ A rotation learnt from a bounded sample turns each vector into a balanced binary
 flip in proportion to the angle between two vectors.  The code is cut into substrings, and each is
 the key of a table: near vectors agree in at least one substring unless every one has a flipped bit.
 Vectors that meet in a table are compared with the original values in double precision.  A pair
-that meets in several tables counts in the first one only.
+that meets in several tables counts in the first one only.  Each comparison passes on its links as
+stars around the least vector that they reach, which join the same vectors as the links themselves.
 
 Equal vectors are one class throughout.  Null and zero vectors, and those with null or non-finite
 components or another length than the rest, link with nothing.
@@ -61,6 +62,18 @@ def _keys(vectors: np.ndarray, rotation: np.ndarray, parts: list[np.ndarray]) ->
     return np.stack([code[:, p] @ (1 << np.arange(len(p), dtype=np.int64)) for p in parts], 1)
 
 
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least member that each of n members reaches by the links a-b, given in both directions."""
+    least = np.arange(n)
+    while True:
+        lower = least.copy()
+        np.minimum.at(lower, a, least[b])
+        lower = lower[lower]
+        if (lower == least).all():
+            return least
+        least = lower
+
+
 def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embedding: str = "embedding",
                            cosine: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row; one vector of each component is kept."""
@@ -104,9 +117,7 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
         new = ~(keys[a, :t] == keys[b, :t]).any(1)
         a, b = a[new], b[new]
         links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-        least = np.arange(len(ids))
-        np.minimum.at(least, a, b)
-        return pd.DataFrame({"id": ids, "links": links, "near": ids[least]})[links > 0]
+        return pd.DataFrame({"id": ids, "links": links, "near": ids[_roots(len(ids), a, b)]})[links > 0]
 
     posts = same.mapInPandas(post, "id long, copies long, key long, unit binary")
     found = (pair_blocks(posts, "key", "id", BLOCK // 2).groupBy("key", "first", "second")

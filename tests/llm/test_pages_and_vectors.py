@@ -56,3 +56,21 @@ def test_vector_links_match_all_pairs(documents, spark, monkeypatch):
         assert (links <= near.sum(1) - 1).all() and links.sum() >= 0.95 * (near.sum() - len(vectors))
         assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(got)))
     assert vector_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_chains_of_near_vectors_stay_whole(documents, spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    chains, length, turn = 40, 5, np.arange(5) * math.radians(22)
+    planes = np.linalg.qr(rng.normal(size=(chains, 32, 2)))[0]
+    vectors = np.einsum("cdk,kl->cld", planes, np.stack([np.cos(turn), np.sin(turn)])).reshape(-1, 32)
+    chain = np.repeat(np.arange(chains), length)
+    order = rng.permutation(len(vectors))
+    vectors, chain = vectors[order], chain[order]
+    assert ((vectors @ vectors.T >= 0.9).sum() - len(vectors)) == 2 * chains * (length - 1)
+    least = [int(np.flatnonzero(chain == c)[0]) for c in chain]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_duplicates, "RECALL", 1 - 1e-9)
+    for block in (16, 2048):
+        monkeypatch.setattr(vector_duplicates, "BLOCK", block)
+        got = {r.vec_id: (r.component_id, r.kept) for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+        assert got == {i: (c, c == i) for i, c in enumerate(least)}
