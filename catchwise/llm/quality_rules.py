@@ -7,6 +7,11 @@ tokens and the entropy of the tokens.  What is usual differs by language, so the
 per language (or per script where the language is null) from all documents that pass the rules.
 Longer texts use more different tokens, so each doubling of the length has bands of its own.
 
+Junk must not widen the bands that are to reject it.  So each source counts for at most POINTS
+documents of a class, spread evenly over its figures, and what lies far from the narrowest range that
+holds half of a class is left out.  A class of few documents takes the bands of texts as long in the same
+script, or else those of its whole language or script.  Only in a rare script nothing is rejected.
+
 Null and empty texts have no words, so they fail the length rule.  Repeated rows are judged one by
 one and get the same verdict.  Columns other than the id, text and language are carried through.
 """
@@ -29,6 +34,9 @@ MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 #: A text is rejected beyond so many spreads (half the distance of the 10th and 90th percentile) from the median.
 BAND_WIDTH = 5.0
+#: The most documents that one source counts for in a class, and the fewest that a class needs for bands of its own.
+POINTS = 20
+LEAST_DOCUMENTS = 30
 #: Never reject for less than this distance from the median: characters per token, byte share, entropy in bits.
 LEAST_BAND = {"chars_per_token": 0.25, "byte_share": 0.05, "token_entropy": 0.8}
 
@@ -123,29 +131,62 @@ def measure(docs: DataFrame, piece_model: str, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _limits(points: DataFrame, keys: list[str], name: str, band_width: float) -> DataFrame:
+    """The keys and a struct `name` with [10th percentile, median, 90th percentile] of each figure, without
+    what lies far from the bulk; null for groups of few documents."""
+    found = points.groupBy(*keys).agg(
+        F.sum("documents").alias("_n"),
+        *[F.percentile_approx(c, [(i + 0.5) / 100 for i in range(100)], 1000).alias(c) for c in LEAST_BAND])
+    for c, least in LEAST_BAND.items():
+        halves = F.arrays_zip(F.slice(c, 1, 50).alias("low"), F.slice(c, 51, 50).alias("high"))
+        bulk = F.array_min(F.transform(halves, lambda h: F.struct((h["high"] - h["low"]).alias("width"), h["low"].alias("low"))))
+        found = (found.withColumn("_middle", bulk["low"] + bulk["width"] / 2)
+                 .withColumn("_reach", F.greatest(band_width * bulk["width"] / 2, F.lit(least)))
+                 .withColumn(c, F.filter(c, lambda x: F.abs(x - F.col("_middle")) <= F.col("_reach"))))
+    limits = [F.array(*[F.get(c, F.floor(F.size(c) * share).cast("int")) for share in (0.1, 0.5, 0.9)]).alias(c) for c in LEAST_BAND]
+    return found.select(*keys, F.when(F.col("_n") >= LEAST_DOCUMENTS, F.struct(*limits)).alias(name))
+
+
+def _bands(judged: DataFrame, band_width: float) -> DataFrame:
+    """(band, octave, script, limits) for each combination that occurs."""
+    shares = [(i + 0.5) / POINTS for i in range(POINTS)]
+    cells = judged.groupBy("band", "octave", "source").agg(
+        F.count("*").alias("n"), F.mode("script", True).alias("script"),
+        *[F.percentile_approx(c, shares, 1000).alias(c) for c in LEAST_BAND])
+    taken = F.least("n", F.lit(POINTS))
+    point = F.explode(F.arrays_zip(*LEAST_BAND, F.sequence(F.lit(0), F.lit(POINTS - 1)).alias("i")))
+    points = (cells.select("band", "octave", "script", "n", taken.alias("taken"), point.alias("p"))
+              .where(F.floor((F.col("p.i") + 1) * F.col("taken") / POINTS) > F.floor(F.col("p.i") * F.col("taken") / POINTS))
+              .select("band", "octave", "script", (F.col("n") / F.col("taken")).alias("documents"), "p.*").checkpoint())
+    kinds = judged.select("band", "octave", "script").distinct()
+    for keys, name in ((["band", "octave"], "_class"), (["script", "octave"], "_alike"), (["band"], "_language"), (["script"], "_script")):
+        kinds = kinds.join(_limits(points, keys, name, band_width), keys, "left")
+    return kinds.select("band", "octave", "script", F.coalesce("_class", "_alike", "_language", "_script").alias("limits"))
+
+
 def quality_verdicts(docs: DataFrame, piece_model: str | None = None, *, doc_id: str = "doc_id", text: str = "text",
-                     lang: str = "lang", band_width: float = BAND_WIDTH) -> DataFrame:
+                     lang: str = "lang", source: str = "source", band_width: float = BAND_WIDTH) -> DataFrame:
     """One row per document: its id, the figures, `base_failed`, `kept` and `reasons`, the bands it left.
 
-    The bands come from medians and percentiles over all documents that pass the rules.
+    The bands come from all documents that pass the rules.  A table without the column `source` counts as one source.
     """
     path = piece_model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    measured = measure(slim, path).select("doc_id", "lang", "_figures.*")
+    slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"),
+                       (F.col(source) if source in docs.columns else F.lit(None)).cast("string").alias("source"))
+    measured = measure(slim, path).select("doc_id", "lang", "source", "_figures.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = measured.select("*", failed.alias("base_failed"),
                                F.coalesce("lang", "script").alias("band"),
                                F.floor(F.log2(F.col("n_words") + 1)).alias("octave")).checkpoint()
     names = list(LEAST_BAND)
-    bands = measured.where(~F.col("base_failed")).groupBy("band", "octave").agg(
-        *[F.percentile_approx(c, [0.1, 0.5, 0.9], 1000).alias(f"_{c}") for c in names])
+    bands = _bands(measured.where(~F.col("base_failed")), band_width)
     outside = []
     for c, least in LEAST_BAND.items():
-        low, middle, high = (F.col(f"_{c}")[i] for i in range(3))
+        low, middle, high = (F.col("limits")[c][i] for i in range(3))
         far = F.greatest(band_width * (high - low) / 2, F.lit(least))
         outside.append(F.when(F.abs(F.col(c) - middle) > far, F.lit(c)))
     reasons = F.array_compact(F.array(*outside))
-    return (measured.join(bands, ["band", "octave"], "left")
+    return (measured.join(bands, ["band", "octave", "script"], "left")
             .withColumn("reasons", reasons)
             .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

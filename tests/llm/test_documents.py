@@ -66,6 +66,17 @@ def test_text_that_a_tokenizer_finds_unusual_is_rejected(documents):
     assert not kept.pop(60) and all(kept.values())
 
 
+def test_much_junk_does_not_widen_the_bands(documents):
+    rng = random.Random(9)
+    ordinary = [" ".join(rng.choices("the house of my old friend stands near a river and many trees".split(), k=200)) for _ in range(120)]
+    noise = [" ".join("".join(rng.choices("qxzjkvw%#", k=9)) for _ in range(200)) for _ in range(60)]  # made-up junk
+    alone = " ".join("".join(rng.choices("qxzjkvw%#", k=9)) for _ in range(3000))
+    docs = documents([*ordinary, *noise, alone])
+    for source in ("'s'", "if(doc_id < 120, concat('s', doc_id % 3), 'junk')"):
+        rows = quality_rules.quality_verdicts(docs.selectExpr("doc_id", "text", "lang", f"{source} as source")).collect()
+        assert {r.doc_id for r in rows if r.kept} == set(range(120))
+
+
 def groups(texts):
     """Links by full shingle sets, followed to their ends."""
     sets = {}
