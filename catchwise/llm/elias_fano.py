@@ -81,19 +81,20 @@ class BigramTrie:
         number = self.contexts.find(contexts)[owner]
         known = np.flatnonzero(number >= 0)
         at = self.successors.find(number[known].astype(np.uint64) << np.uint64(32) | successors[known].astype(np.uint64))
-        out = np.zeros(len(successors), np.uint8)
+        out = np.zeros(len(successors), np.uint16)
         out[known[at >= 0]] = self.codes[at[at >= 0]]
         return out
 
 
-#: Steps of the base-10 logarithm between two neighbouring probability codes.
-LOG_STEP = 7 / 254
+#: The largest code, and steps of the base-10 logarithm between two neighbouring codes.
+TOP = 65535
+LOG_STEP = 14 / (TOP - 1)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
-    """Codes 1 to 255 on a logarithmic scale down to 1e-7, rounded down so that sums stay below 1."""
-    return (255 - np.clip(np.ceil(-np.log10(np.maximum(probabilities, 1e-300)) / LOG_STEP - 1e-9), 0, 254)).astype(np.uint8)
+    """Codes 1 to TOP on a logarithmic scale down to 1e-14, less than one in any corpus, rounded down so that sums stay below 1."""
+    return (TOP - np.clip(np.ceil(-np.log10(np.maximum(probabilities, 1e-300)) / LOG_STEP - 1e-9), 0, TOP - 1)).astype(np.uint16)
 
 
 def probability(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes == 0, 0.0, 10.0 ** ((codes.astype(np.float64) - 255) * LOG_STEP))
+    return np.where(codes == 0, 0.0, 10.0 ** ((codes.astype(np.float64) - TOP) * LOG_STEP))

@@ -182,7 +182,7 @@ def _answer_pairs(hot: np.ndarray, hot_counts: np.ndarray, prior: float) -> Call
         total[place[here]] = hot_counts[here]
         trie = BigramTrie(known, above, (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), seen / (total[above] + prior))
         answers = [trie.lookup(c, np.repeat(np.arange(len(c)), n), s) for c, n, s in zip(contexts, sizes, successors)]
-        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": [_pack(a, np.uint8) for a in answers]})
+        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": [_pack(a, np.uint16) for a in answers]})
     return run
 
 
@@ -195,7 +195,7 @@ def _score(shards: int, hot: np.ndarray, distinct: int, total: int, once: int, t
         count = np.empty(len(order))
         count[order] = np.concatenate([_unpack(a["counts"], np.uint64) for a in sorted(row["word_answers"], key=lambda a: a["shard"])])
         context, _, _, _, which = block.pairs(shards, hot)
-        seen = probability(np.concatenate([_unpack(a["codes"], np.uint8) for a in sorted(row["pair_answers"], key=lambda a: a["shard"])]))
+        seen = probability(np.concatenate([_unpack(a["codes"], np.uint16) for a in sorted(row["pair_answers"], key=lambda a: a["shard"])]))
         single = np.where(count > 0, count - discount, discount * distinct) / total if total else np.ones(len(count))
         chance = seen[which] + prior / (count[context[which]] + prior) * single[block.tokens]
         begin = np.cumsum(block.lengths) - block.lengths

@@ -15,7 +15,7 @@ import tokenizers
 
 from catchwise.llm import (licence_scan, near_duplicates, ngram_model, piece_encoding, quality_rules, sequence_packing, sharding,
                            toxicity)
-from catchwise.llm.elias_fano import EliasFano
+from catchwise.llm.elias_fano import EliasFano, probability, quantise
 from tests.llm.conftest import ODD
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -150,6 +150,12 @@ def test_elias_fano_finds_what_it_holds():
     assert EliasFano(np.zeros(0, np.uint64)).find(np.array([3], np.uint64)).tolist() == [-1]
 
 
+def test_rare_successors_of_a_common_word_keep_their_probability():
+    exact = np.array([1, 2, 24, 10_000, 250_000_000]) / 250_000_000
+    stored = probability(quantise(exact))
+    assert (stored <= exact * (1 + 1e-9)).all() and (stored >= exact * 0.999).all()
+
+
 def test_packed_pieces_hold_every_token_once(documents):
     rng = random.Random(6)
     texts = [*ODD, *(prose(rng, rng.randrange(1, 900)) for _ in range(60))]
