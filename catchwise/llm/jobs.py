@@ -82,5 +82,5 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ngram_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log probability of each document under a bigram model that never saw the held-out ones."""
+    """Log probability of each document under a trigram model that never saw the held-out ones."""
     return ngram_model.score_documents(_table(spark, base_dir, "documents"))

@@ -1,14 +1,16 @@
-"""Language-model scores of documents from bigrams counted over the whole corpus.
+"""Language-model scores of documents from trigrams counted over the whole corpus.
 
 The model grows with the corpus, so no task ever holds all of it.  Documents become blocks of about
-two million tokens.  Each block sends its distinct words, then its distinct word pairs, to shards by
-hash; a shard adds up the training counts of all blocks, builds its part of the model, an Elias-Fano
-trie of contexts and successors, and answers each block's pairs from it.  Back in the block, the
-answers give every token's probability.
+two million tokens.  Each block sends its distinct words, word pairs and triples to shards by hash; a
+shard adds up the training counts of all blocks, builds its part of the model, an Elias-Fano trie of
+contexts and successors, and answers each block from it.  Back in the block, the answers give every
+token's probability.
 
 The probability of a word w after a word v is (count(v w) + PRIOR * p(w)) / (count(v) + PRIOR), where
 p(w) comes from the word's own count less a discount, which leaves unseen words a share of their own.
-All unseen words count as one.  The context of the first word is the end token.
+All unseen words count as one.  The context of the first word is the end token.  After two words u v
+the probability is (count(u v w) + PRIOR * p(w after v)) / (count(u v) + PRIOR), so that contexts
+never seen leave it to the shorter one.
 
 A word that is a context for more than one in 4,096 tokens has its successors spread over all shards.
 Null and empty texts are an end token alone.  With nothing to learn from every probability is 1.
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwise.llm.arrays import Texts, mix, slices
-from catchwise.llm.elias_fano import BigramTrie, probability
+from catchwise.llm.elias_fano import BigramTrie, EliasFano, mapped, probability, quantise
 
 PRIOR = 60.0
 BLOCK_TOKENS = 2_000_000
@@ -111,6 +113,18 @@ class _Block:
         count = np.bincount(which[self.training], minlength=len(order))
         return context[order], successor[order], count, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64)), which
 
+    def triples(self, shards: int) -> tuple[np.ndarray, ...]:
+        """Distinct triples as sorted numbers of 48 bits, their training counts, where each shard's
+        begin, the triple of each token that has one, and which tokens do: all but a text's first."""
+        word = mix(self.words)[self.tokens]
+        inner = np.ones(len(word), bool)
+        inner[np.cumsum(self.lengths) - self.lengths] = False
+        numbers = mix(mix(mix(np.roll(word, 2)) + np.roll(word, 1)) + word)[inner] >> np.uint64(16)
+        keys, which = np.unique(numbers, return_inverse=True)
+        count = np.bincount(which[self.training[inner]], minlength=len(keys))
+        edges = np.array([(s << 48) // shards for s in range(shards + 1)], np.uint64)
+        return keys, count, np.searchsorted(keys, edges), which, inner
+
 
 def _rows(run: Callable[[dict], Iterator[dict]], schema: str) -> dict:
     """Arguments of mapInPandas that apply a function to each row."""
@@ -186,6 +200,32 @@ def _answer_pairs(hot: np.ndarray, hot_counts: np.ndarray, prior: float) -> Call
     return run
 
 
+def _ask_triples(shards: int) -> dict:
+    def run(row: dict) -> list[dict]:
+        keys, count, bounds, _, _ = _Block(row).triples(shards)
+        return [{"shard": s, "block": row["block"], "triples": _pack(keys[a:b], np.uint64), "counts": _pack(count[a:b], np.uint32)}
+                for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+    return _rows(run, "shard int, block long, triples binary, counts binary")
+
+
+def _answer_triples(total: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Each triple's quantised share of all training tokens, 0 where it was never seen."""
+    def run(asked: pd.DataFrame) -> pd.DataFrame:
+        triples = [_unpack(t, np.uint64) for t in asked["triples"]]
+        counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
+        known, which = np.unique(np.concatenate(triples)[counts > 0], return_inverse=True)
+        level = EliasFano(known)
+        codes = mapped(quantise(np.bincount(which, counts[counts > 0], len(known)) / max(1, total)))
+        answers = []
+        for wanted in triples:
+            at = level.find(wanted)
+            found = np.zeros(len(at), np.uint16)
+            found[at >= 0] = codes[at[at >= 0]]
+            answers.append(_pack(found, np.uint16))
+        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": answers})
+    return run
+
+
 def _score(shards: int, hot: np.ndarray, distinct: int, total: int, once: int, twice: int, prior: float) -> dict:
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
@@ -199,6 +239,11 @@ def _score(shards: int, hot: np.ndarray, distinct: int, total: int, once: int, t
         single = np.where(count > 0, count - discount, discount * distinct) / total if total else np.ones(len(count))
         chance = seen[which] + prior / (count[context[which]] + prior) * single[block.tokens]
         begin = np.cumsum(block.lengths) - block.lengths
+        _, _, _, triple, inner = block.triples(shards)
+        if len(triple):
+            share = probability(np.concatenate([_unpack(a["codes"], np.uint16) for a in sorted(row["triple_answers"], key=lambda a: a["shard"])]))
+            before = np.roll(np.rint(seen[which] * (count[context[which]] + prior)), 1)[inner]
+            chance[inner] = (np.rint(share * total)[triple] + prior * np.minimum(chance[inner], 1)) / (before + prior)
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
         return {"doc_id": pd.array(block.ids, "Int64"), "held_out": block.held, "n_tokens": block.lengths,
                 "n_known": np.add.reduceat((count > 0).astype(np.int64)[block.tokens], begin), "train_tokens": total,
@@ -207,7 +252,7 @@ def _score(shards: int, hot: np.ndarray, distinct: int, total: int, once: int, t
 
 
 def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", prior: float = PRIOR) -> DataFrame:
-    """Base-10 log probability of every document, by the bigram model and by word counts alone."""
+    """Base-10 log probability of every document, by the trigram model and by word counts alone."""
     blocks = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
               .mapInArrow(_blocks, "block long, ids array<long>, lengths binary, words binary, tokens binary, n_tokens long").checkpoint())
     tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
@@ -222,6 +267,9 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     hot, hot_counts = frequent[:, 0], frequent[:, 1].astype(np.float64)
     pairs = (blocks.mapInPandas(**_ask_pairs(shards, hot)).groupBy("shard")
              .applyInPandas(_answer_pairs(hot, hot_counts, prior), "shard int, block long, codes binary"))
+    triples = (blocks.mapInPandas(**_ask_triples(shards)).groupBy("shard")
+               .applyInPandas(_answer_triples(total), "shard int, block long, codes binary"))
     return (blocks.join(words.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("word_answers")), "block")
             .join(pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "codes")).alias("pair_answers")), "block")
+            .join(triples.groupBy("block").agg(F.collect_list(F.struct("shard", "codes")).alias("triple_answers")), "block", "left")
             .mapInPandas(**_score(shards, hot, distinct, total, once, twice, prior)))

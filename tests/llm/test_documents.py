@@ -121,11 +121,12 @@ def test_ngram_scores_match_counts(documents):
     texts = [*ODD, *(prose(rng, 60, 50) for _ in range(80))]
     tokens = [WORD.findall(lower(t)) + [None] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
-    one, two = collections.Counter(), collections.Counter()
+    one, two, three = (collections.Counter() for _ in range(3))
     for t, h in zip(tokens, held):
         if not h:
             one.update(t)
             two.update(zip([None, *t], t))
+            three.update(zip([None, *t], t, t[1:]))
     total, distinct = sum(one.values()), len(one)
     once, twice = (sum(v == k for v in one.values()) for k in (1, 2))
     off, prior = min(0.9, max(0.1, once / (once + 2 * twice))), ngram_model.PRIOR
@@ -133,10 +134,12 @@ def test_ngram_scores_match_counts(documents):
     for i, t in enumerate(tokens):
         base = sum(math.log10((one[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in t)
         single = {w: (one[w] - off if one[w] else off * distinct) / total for w in t}
-        score = sum(math.log10((two[v, w] + prior * single[w]) / (one[v] + prior)) for v, w in zip([None, *t], t))
+        chance = [(two[v, w] + prior * single[w]) / (one[v] + prior) for v, w in zip([None, *t], t)]
+        longer = [(three[u, v, w] + prior * p) / (two[u, v] + prior) for u, v, w, p in zip([None, *t], t, t[1:], chance[1:])]
+        score = sum(map(math.log10, [chance[0], *longer]))
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(t), sum(one[w] > 0 for w in t), total)
-        assert math.isclose(r.base_score, base, rel_tol=1e-9) and abs(r.score - score) <= 0.03 * len(t)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9) and abs(r.score - score) <= 0.001 * len(t)
     assert sum(r.score for r in got.values() if r.held_out) > sum(r.base_score for r in got.values() if r.held_out)
 
 
