@@ -203,7 +203,7 @@ def _answer_pairs(hot: np.ndarray, hot_counts: np.ndarray, prior: float) -> Call
 def _ask_triples(shards: int) -> dict:
     def run(row: dict) -> list[dict]:
         keys, count, bounds, _, _ = _Block(row).triples(shards)
-        return [{"shard": s, "block": row["block"], "triples": _pack(keys[a:b], np.uint64), "counts": _pack(count[a:b], np.uint32)}
+        return [{"shard": s, "block": row["block"], "triples": _pack(np.diff(keys[a:b], prepend=np.uint64(0)), np.uint64), "counts": _pack(count[a:b], np.uint32)}
                 for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
     return _rows(run, "shard int, block long, triples binary, counts binary")
 
@@ -211,17 +211,15 @@ def _ask_triples(shards: int) -> dict:
 def _answer_triples(total: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Each triple's quantised share of all training tokens, 0 where it was never seen."""
     def run(asked: pd.DataFrame) -> pd.DataFrame:
-        triples = [_unpack(t, np.uint64) for t in asked["triples"]]
+        triples = [np.cumsum(_unpack(t, np.uint64), dtype=np.uint64) for t in asked["triples"]]
         counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
-        known, which = np.unique(np.concatenate(triples)[counts > 0], return_inverse=True)
-        level = EliasFano(known)
-        codes = mapped(quantise(np.bincount(which, counts[counts > 0], len(known)) / max(1, total)))
-        answers = []
-        for wanted in triples:
-            at = level.find(wanted)
-            found = np.zeros(len(at), np.uint16)
-            found[at >= 0] = codes[at[at >= 0]]
-            answers.append(_pack(found, np.uint16))
+        wanted, which = np.unique(np.concatenate(triples), return_inverse=True)
+        seen = np.bincount(which, counts, len(wanted))
+        level, codes = EliasFano(wanted[seen > 0]), mapped(quantise(seen[seen > 0] / max(1, total)))
+        at = level.find(wanted)
+        found = np.zeros(len(at), np.uint16)
+        found[at >= 0] = codes[at[at >= 0]]
+        answers = [_pack(a, np.uint16) for a in np.split(found[which], np.cumsum([len(t) for t in triples])[:-1])]
         return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": answers})
     return run
 
