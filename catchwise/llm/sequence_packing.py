@@ -10,12 +10,14 @@ one parent into another, removes the sequences that would hold an item twice, an
 items back by best fit.  After each epoch the best packing of an island migrates to the next one.
 An island stops as soon as its best packing is as small as a lower bound proves possible.
 
+Tokens that the vocabulary's JSON file adds, such as `<|endoftext|>`, are one id wherever a text holds them.
 Null and empty texts are documents of the end id alone.  Repeated rows are packed one by one.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -47,8 +49,10 @@ def _chunk_codes(path: str) -> Codes:
     if path not in _codes:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        _codes[path] = Codes(lambda chunks: [encoding.encode_ordinary(c.decode("utf-8")) for c in chunks])
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        _codes[path] = Codes(lambda chunks: [encoding.encode(c.decode("utf-8"), allowed_special="all") for c in chunks])
     return _codes[path]
 
 

@@ -161,7 +161,8 @@ def test_rare_successors_of_a_common_word_keep_their_probability():
 
 def test_packed_pieces_hold_every_token_once(documents):
     rng = random.Random(6)
-    texts = [*ODD, *(prose(rng, rng.randrange(1, 900)) for _ in range(60))]
+    texts = [*ODD, *(prose(rng, rng.randrange(1, 900)) for _ in range(60)),
+             "<|endoftext|>", "ends with  <|endoftext|> and\n\n<|endoftext|>\n more<|endoftext|><|endoftext|>x <|endoftext"]
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = sequence_packing.pack_documents(documents(texts)).collect()
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
