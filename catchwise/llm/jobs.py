@@ -6,11 +6,13 @@ of the result: ids, decisions, sizes and checksums.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwise.llm import (licence_scan, main_text, near_duplicates, ngram_model, piece_encoding, quality_rules, sequence_packing,
-                           sharding, toxicity, vector_duplicates)
+                           sharding, toxicity, vector_duplicates, warc_bundles)
 from catchwise.sources.session import shared_root, ship_library
 from catchwise.sources.tables import table_path
 
@@ -84,3 +86,10 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def ngram_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of each document under a trigram model that never saw the held-out ones."""
     return ngram_model.score_documents(_table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the WARC archives of all pages hold for each page, read back from them."""
+    pages = _table(spark, base_dir, "pages")
+    index = warc_bundles.write_bundles(pages, f"{shared_root(spark)}/warc-{uuid.uuid4().hex[:12]}")
+    return warc_bundles.read_records(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
