@@ -34,6 +34,8 @@ from catchwise.sources.files import opened
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
+#: Frames that one task reads back.
+TASK_FRAMES = 64
 #: Magic numbers of the seekable format: the frame to skip, and the end of the table.
 SKIPPED, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 RECORD_ID = "<urn:x-page:{}>"
@@ -165,6 +167,8 @@ RECORD = "page_id long, url string, record_type string, refers_to long, payload_
 def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     """The records that an index, or any part of one, points to; revisits have a null payload."""
     frames = index.groupBy("bundle", "frame").agg(F.collect_list("at").alias("at"))
+    # The index is tiny beside what it points to, so the tasks are set by the number of frames.
+    frames = frames.repartitionByRange(-(-index.select("bundle", "frame").distinct().count() // TASK_FRAMES) or 1, "bundle", "frame")
     kind = pa.schema([(n, pa.string() if t == "string" else pa.int64()) for n, t in (c.split() for c in RECORD.split(", "))]
                      + ([("payload", pa.binary())] if payloads else []))
 
