@@ -41,17 +41,6 @@ def first_purchase(lines: DataFrame) -> DataFrame:
     return earliest_per_customer(purchase_candidates(lines))
 
 
-def merge_first_purchases(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Fold a batch of receipt lines into a stored first-purchase table.
-
-    The earliest-purchase order is a minimum, so the merge is commutative and
-    idempotent: applying the same batch twice, or rerunning a stopped merge,
-    gives the same table as one pass over all lines.
-    """
-    kept = stored.select("customer_id", "closed_at", "store_id")
-    return earliest_per_customer(kept.unionByName(purchase_candidates(new_lines)))
-
-
 def first_purchase_times(lines: DataFrame) -> DataFrame:
     """Dated first purchases only: (customer_id, closed_at, year_month).
 

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 SHARE = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, keys_of: DataFrame | None = None) -> DataFrame:
     """`rows` with the other columns of the row of `table` that has the same `key`, null if none has.
 
     `table` holds each key once and shares only the column `key` with `rows`.  `rows` is read three
-    times, so it should be stored or cheap to compute.
+    times, so it should be stored or cheap to compute.  Otherwise `keys_of` may name a simpler table with
+    about the same share of rows for each key, in which the frequent ones are found instead.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    least = (rows.count() // SHARE) + 1
+    counted = rows if keys_of is None else keys_of
+    sizes = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    least = (counted.count() // SHARE) + 1
     frequent = [r[0] for r in sizes.where(F.col("_n") > least).select(key).collect()]
     columns = [*rows.columns, *[c for c in table.columns if c != key]]
     if not frequent:

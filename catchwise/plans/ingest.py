@@ -1,20 +1,18 @@
 """Loading, validation and maintenance jobs that publish tables.
 
-Every table is published through `sources.snapshots.publish`: a new version
-folder, made visible only after Spark has committed it, so reruns replace and
-never append, and readers never see a partial write.
+Every table is published through `sources.snapshots.publish`, so reruns replace
+and never append, and readers never see a partial write.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwise.functions.columns import month_label, nan_to_null, trimmed, ts_literal
-from catchwise.operators.first_purchase import first_purchase, merge_first_purchases
-from catchwise.sources.snapshots import publish, read_current
+from catchwise.sources.snapshots import publish
 
 log = logging.getLogger(__name__)
 
@@ -69,18 +67,6 @@ def customer_location_ingest(locations_raw: DataFrame, root: str) -> DataFrame:
     return out
 
 
-def upsert_first_purchases(spark: SparkSession, root: str, new_lines: DataFrame,
-                           name: str = "first_purchases") -> DataFrame:
-    """Fold a batch of receipt lines into the published first-purchase table by customer_id.
-
-    The earliest purchase is a minimum, so the same batch applied twice, or a
-    stopped merge run again, publishes the same table.
-    """
-    stored = read_current(spark, root, name)
-    merged = first_purchase(new_lines) if stored is None else merge_first_purchases(stored, new_lines)
-    return publish(merged, root, name)
-
-
 def split_by_load_time(lines: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """Lines loaded before `cutoff`, and lines loaded at or after it."""
     c = ts_literal(cutoff)

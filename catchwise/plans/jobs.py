@@ -9,6 +9,7 @@ under `out_root`, by default the shared folder of `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from catchwise.operators import catchment as C
 from catchwise.operators import cohort as K
 from catchwise.operators.first_purchase import first_purchase as _first_purchase
 from catchwise.plans import reports as R
-from catchwise.sources.snapshots import publish, shared_root
-from catchwise.sources.tables import Tables
+from catchwise.sources.first_purchases import add_first_purchases, upsert_first_purchases
+from catchwise.sources.session import shared_root
+from catchwise.sources.snapshots import files_key, publish, read_current
+from catchwise.sources.tables import Tables, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -494,6 +497,55 @@ def acquisition_forecast(spark: SparkSession, base_dir: str, radius: float = RAD
     return N.acquisition_forecast(_acquired(t), _active(t), radius, start, end)
 
 
+# ---------------------------------------------------------------- growth
+
+from catchwise.operators.repeat_model import repeat_purchase_scores as _repeat_scores
+from catchwise.operators.sites import new_store_sites as _new_sites
+from catchwise.plans import growth as G
+
+OBSERVED_FROM = "2016-01-01"
+OBSERVED_UNTIL = "2023-01-01"
+
+
+def new_store_sites(spark: SparkSession, base_dir: str, radius: float = RADIUS, sites: int = 10) -> DataFrame:
+    """Sites for new stores, each reaching the most acquired customers that nothing reaches yet."""
+    t = Tables(spark, base_dir)
+    shared_root(spark)
+    return _new_sites(_acquired(t), _active(t), radius, sites)
+
+
+def repeat_purchase_scores(spark: SparkSession, base_dir: str, learn_before="2021-07-01", score_from="2022-01-01",
+                           score_before="2022-07-01") -> DataFrame:
+    """Chance that recently won customers buy again within six months, learned from those won earlier."""
+    shared_root(spark)
+    return _repeat_scores(Tables(spark, base_dir).receipt_lines, learn_before, score_from, score_before)
+
+
+def benchmark_match(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=START, end=END) -> DataFrame:
+    """How alike each store and each benchmark market move, month by month, and each store's best match."""
+    t = Tables(spark, base_dir)
+    acquired, cohort = _acquired_and_cohort(t)
+    return G.benchmark_match(acquired, _active(t), cohort, load_markets(t.markets), radius, start, end)
+
+
+def store_opening_effect(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=OBSERVED_FROM,
+                         end=OBSERVED_UNTIL) -> DataFrame:
+    """New customers around each store in the year before and after it opened, against everywhere else."""
+    t = Tables(spark, base_dir)
+    return G.store_opening_effect(_acquired(t), _active(t), radius, start, end)
+
+
+def acquisition_heat_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New customers per map cell and month at three zoom levels."""
+    return G.acquisition_heat_map(_acquired(Tables(spark, base_dir)))
+
+
+def cohort_spend_curve(spark: SparkSession, base_dir: str, observed_until=OBSERVED_UNTIL) -> DataFrame:
+    """What each month's new customers spend over their first twelve months, per channel."""
+    shared_root(spark)
+    return G.cohort_spend_curve(Tables(spark, base_dir).receipt_lines, observed_until)
+
+
 # ---------------------------------------------------------------- ingest, snapshots, dashboard
 
 from catchwise.operators import households as H
@@ -516,25 +568,60 @@ def customer_location_ingest(spark: SparkSession, base_dir: str, out_root: str |
 def first_purchase_upsert(spark: SparkSession, base_dir: str, cutoff: str = UPSERT_CUTOFF,
                           out_root: str | None = None) -> DataFrame:
     """Build first purchases from lines loaded before `cutoff`, then merge the later lines in."""
-    import uuid
-    root = f"{_out_root(spark, out_root)}/upsert-{uuid.uuid4().hex[:8]}"
+    folder = f"{_out_root(spark, out_root)}/upsert-{uuid.uuid4().hex[:8]}"
     earlier, later = I.split_by_load_time(Tables(spark, base_dir).receipt_lines, cutoff)
-    I.upsert_first_purchases(spark, root, earlier)
-    return I.upsert_first_purchases(spark, root, later)
+    add_first_purchases(_first_purchase(earlier), folder)
+    return upsert_first_purchases(_first_purchase(later), folder)
+
+
+def _dataset_builders(t: Tables) -> dict:
+    return {"active_stores": (lambda: _active(t), ()), "acquisitions": (lambda: _acquired(t), ("year_month",)),
+            "market_cohort": (lambda: _cohort(t), ("year_month",))}
+
+
+def _datasets_root(t: Tables, out_root: str | None) -> str:
+    """Where the datasets of exactly these input files are stored."""
+    inputs = ("receipt_lines", "customer_locations", "customer_tenure", "stores", "markets")
+    return f"{_out_root(t.spark, out_root)}/datasets/{files_key(t.spark, [table_path(t.base_dir, n) for n in inputs])}"
+
+
+def _stored_datasets(t: Tables, out_root: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Active stores, acquisitions and market cohort as stored, after storing those that are missing.
+
+    Other input files have a key of their own, so datasets of earlier input are never used.
+    """
+    root = _datasets_root(t, out_root)
+    found = []
+    for name, (build, partition_by) in _dataset_builders(t).items():
+        stored = read_current(t.spark, root, name)
+        found.append(publish(build(), root, name, partition_by=partition_by) if stored is None else stored)
+    return tuple(found)
 
 
 def acquisition_snapshot_refresh(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Publish active stores, acquisitions and the market cohort; one (snapshot, rows) row each."""
-    from catchwise.sources.snapshots import current
-    t = Tables(spark, base_dir)
-    root = _out_root(spark, out_root)
-    publish(_active(t), root, "active_stores")
-    publish(_acquired(t), root, "acquisitions", partition_by=("year_month",))
-    publish(_cohort(t), root, "market_cohort", partition_by=("year_month",))
-    rows = [(n, int(current(spark, root, n)["rows"])) for n in ("active_stores", "acquisitions", "market_cohort")]
+    """Store active stores, acquisitions and the market cohort anew; one (snapshot, rows) row each."""
+    t = Tables(spark, base_dir)
+    root = _datasets_root(t, out_root)
+    rows = [(name, publish(build(), root, name, partition_by=by).count()) for name, (build, by) in _dataset_builders(t).items()]
     return spark.createDataFrame(rows, "snapshot string, rows bigint")
 
 
+def dashboard_mart(spark: SparkSession, base_dir: str, radius: float = RADIUS, start=None, end=None, out_root: str | None = None) -> DataFrame:
+    """The series behind every dashboard view, stored as one table: (series, year_month, channel, num_customers).
+
+    It is made from the stored datasets, so further runs with another radius or other dates read no raw table.
+    Dates default to those of the first and the last acquisition; the end date means its midnight.
+    """
+    active, acquired, cohort = _stored_datasets(Tables(spark, base_dir), out_root)
+    if start is None or end is None:
+        extent = acquired.agg(F.to_date(F.min("closed_at")).alias("start"), F.to_date(F.max("closed_at")).alias("end")).first()
+        start, end = start or extent["start"] or OBSERVED_FROM, end or extent["end"] or OBSERVED_UNTIL
+    columns = ("series", "year_month", "channel", "num_customers")
+    stores = C.all_store_series(acquired, active, radius, start, end).withColumn("series", F.concat(F.lit("Store "), "store_id"))
+    markets = R.all_market_series(cohort, radius).withColumnRenamed("market", "series")
+    return publish(stores.select(*columns).unionByName(markets.select(*columns)), _out_root(spark, out_root), "dashboard_mart")
+
+
 def household_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers grouped into households by shared addresses."""
     return H.household_components(Tables(spark, base_dir).customer_locations)
@@ -552,6 +639,7 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
                               out_root: str | None = None) -> DataFrame:
     """The comparison rows for one dashboard view; the six side tables are published beside them.
 
+    Views share the stored datasets, so only the first one over some input reads the raw tables.
     `start` or `end` given as None default to the first or last acquisition date.
     Invalid parameters raise ValueError naming the parameter.
     """
@@ -559,14 +647,12 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
     shared_root(spark)
     if not isinstance(radius, int) or isinstance(radius, bool) or not 1 <= radius <= 100:
         raise ValueError(f"radius must be a whole number of miles from 1 to 100, got {radius!r}")
-    active = _active(t)
+    if market not in {m.name for m in load_markets(t.markets)}:
+        raise ValueError(f"market {market!r} is not a benchmark market")
+    active, acquired, cohort = _stored_datasets(t, out_root)
     n = active.where(F.col("store_id") == F.lit(str(store_id))).count()
     if n != 1:
         raise ValueError(f"store_id {store_id!r} is on {n} active store rows; exactly one is required")
-    markets = load_markets(t.markets)
-    if market not in {m.name for m in markets}:
-        raise ValueError(f"market {market!r} is not a benchmark market")
-    acquired = _acquired(t)
     if start is None or end is None:
         ext = acquired.agg(F.min(F.to_date("closed_at")).alias("lo"), F.max(F.to_date("closed_at")).alias("hi")).first()
         start = ext["lo"] if start is None else start
@@ -574,7 +660,6 @@ def store_vs_market_dashboard(spark: SparkSession, base_dir: str, store_id: str
     if start is not None and end is not None and as_date(start) > as_date(end):
         raise ValueError(f"start {start} is after end {end}")
     catchment = C.store_catchment(acquired, active, store_id, radius, start, end).checkpoint()
-    cohort = K.market_cohort(t.receipt_lines, t.customer_locations, markets)
     s_series = R.store_series(catchment, store_id)
     m_series = R.market_series(cohort, market, radius)
     row = C.eligible_stores(active).where(F.col("store_id") == F.lit(str(store_id)))

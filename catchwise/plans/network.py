@@ -17,6 +17,7 @@ from catchwise.functions.geo import haversine_miles
 from catchwise.functions.markets import Market
 from catchwise.operators import catchment as C
 from catchwise.operators.first_purchase import first_purchase
+from catchwise.operators.repeat_model import next_purchase
 from catchwise.plans.audits import store_market_assignment
 
 
@@ -345,17 +346,12 @@ def cohort_retention(lines: DataFrame, observed_until, months: tuple[int, ...] =
     """Share of each month's new customers who buy again within some months, per first channel.
 
     Only the next purchase decides, and it is one of the two earliest times at which a customer
-    bought.  Ranking keeps those two before the shuffle, so a customer with many lines sends few.
-    Returns are no purchases.  A share is null while its months are not over for the whole cohort.
+    bought.  A share is null while its months are not over for the whole cohort.
     """
-    order = Window.partitionBy("customer_id").orderBy("closed_at")
-    bought = (lines.where("customer_id is not null and closed_at is not null and coalesce(amount, 0) >= 0")
-              .select("customer_id", "closed_at").withColumn("_rank", F.dense_rank().over(order)).where("_rank <= 2")
-              .groupBy("customer_id").agg(F.min("closed_at").alias("_one"), F.max("closed_at").alias("_two")))
-    new = (first_purchase(lines).where("closed_at is not null").join(bought, "customer_id", "left")
+    new = (first_purchase(lines).where("closed_at is not null").join(next_purchase(lines), "customer_id", "left")
            .select("year_month", selling_channel("store_id").alias("channel"), "closed_at",
-                   F.when(F.col("_one") > F.col("closed_at"), F.col("_one"))
-                   .when(F.col("_two") > F.col("closed_at"), F.col("_two")).alias("_next")))
+                   F.when(F.col("one") > F.col("closed_at"), F.col("one"))
+                   .when(F.col("two") > F.col("closed_at"), F.col("two")).alias("_next")))
     within = lambda n: F.col("_next") <= F.col("closed_at") + F.make_ym_interval(F.lit(0), F.lit(n))
     known = lambda n: F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), n + 1) <= ts_literal(observed_until)
     return (new.groupBy("year_month", "channel")

@@ -596,3 +596,58 @@ SELECT year_month, channel, count(*) AS new_customers,
 """ + ",\n".join(f"""CASE WHEN CAST(year_month || '-01' AS TIMESTAMP) + INTERVAL {m + 1} MONTH <= TIMESTAMP '2023-01-01' THEN
 count(*) FILTER (WHERE again <= closed_at + INTERVAL {m} MONTH) / count(*) END AS share_{m}""" for m in (3, 6, 12)) + """
 FROM f LEFT JOIN n USING (customer_id) GROUP BY 1, 2"""
+
+
+ACQUISITION_HEAT_MAP_SQL = f"""
+WITH a AS ({_ACQ}), c AS (SELECT unnest([1.0, 0.25, 0.0625])::DOUBLE AS cell_degrees)
+SELECT cell_degrees, floor(latitude / cell_degrees) * cell_degrees AS south, floor(longitude / cell_degrees) * cell_degrees AS west,
+       year_month, count(DISTINCT customer_id) AS customers
+FROM a CROSS JOIN c WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+STORE_OPENING_EFFECT_SQL = f"""
+WITH a AS (SELECT * FROM ({_ACQ}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+b AS (SELECT b.*, s.opening_date AS o FROM ({_bounds(20, _ELIGIBLE)}) b JOIN ({_ELIGIBLE}) s USING (store_id)
+      WHERE s.opening_date - INTERVAL 1 YEAR >= DATE '2016-01-01' AND s.opening_date + INTERVAL 1 YEAR <= DATE '2023-01-01'),
+p AS (SELECT store_id, o, latitude BETWEEN south AND north AND longitude BETWEEN west AND east AS inside, closed_at < o AS earlier
+      FROM b LEFT JOIN a ON closed_at >= o - INTERVAL 1 YEAR AND closed_at < o + INTERVAL 1 YEAR),
+n AS (SELECT store_id, o AS opening_date, count(*) FILTER (inside AND earlier) AS before, count(*) FILTER (inside AND NOT earlier) AS after,
+             count(*) FILTER (NOT inside AND earlier) AS elsewhere_before, count(*) FILTER (NOT inside AND NOT earlier) AS elsewhere_after
+      FROM p GROUP BY 1, 2)
+SELECT *, CASE WHEN before > 0 AND elsewhere_before > 0 AND elsewhere_after > 0
+               THEN (after / before) / (elsewhere_after / elsewhere_before) END AS lift FROM n"""
+
+BENCHMARK_MATCH_SQL = f"""
+WITH months AS (SELECT strftime(unnest(generate_series(DATE '2019-02-01', DATE '2021-05-01', INTERVAL 1 MONTH)), '%Y-%m') AS year_month),
+s AS (SELECT store_id, year_month, sum(num_customers) AS n FROM ({ALL_STORE_SERIES_SQL}) GROUP BY 1, 2),
+k AS (SELECT market_id, year_month, count(*) AS n FROM ({_COHORT}) WHERE distance_miles <= 20 GROUP BY 1, 2),
+p AS (SELECT e.store_id, m.market_id, m.market_name AS market, coalesce(s.n, 0)::DOUBLE AS x, coalesce(k.n, 0)::DOUBLE AS y
+      FROM ({_ELIGIBLE}) e CROSS JOIN markets m CROSS JOIN months
+      LEFT JOIN s ON s.store_id = e.store_id AND s.year_month = months.year_month
+      LEFT JOIN k ON k.market_id = m.market_id AND k.year_month = months.year_month),
+c AS (SELECT store_id, market_id, market, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 6) END AS correlation
+      FROM p GROUP BY 1, 2, 3)
+SELECT *, correlation IS NOT NULL AND
+       row_number() OVER (PARTITION BY store_id ORDER BY correlation DESC NULLS LAST, market_id) = 1 AS best FROM c"""
+
+COHORT_SPEND_CURVE_SQL = f"""
+WITH f AS (SELECT customer_id, closed_at AS t, year_month, CASE WHEN store_id = '99' THEN 'ECOMM' WHEN store_id IN ('50', '200')
+           THEN 'TRENDSEND' ELSE 'STORES' END AS channel FROM ({_FIRST}) WHERE closed_at IS NOT NULL),
+g AS (SELECT year_month, channel, count(*) AS new_customers, unnest(range(12)) AS n FROM f GROUP BY 1, 2),
+l AS (SELECT DISTINCT * FROM receipt_lines),
+s AS (SELECT year_month, channel, k.n, sum(CASE WHEN isnan(amount) THEN 0 ELSE coalesce(amount, 0) END) AS amount
+      FROM f JOIN l USING (customer_id) CROSS JOIN (SELECT unnest(range(12)) AS n) k
+      WHERE closed_at >= t + to_months(k.n::INT) AND closed_at < t + to_months(k.n::INT + 1) GROUP BY 1, 2, 3),
+c AS (SELECT year_month, channel, n, new_customers, coalesce(amount, 0) AS amount,
+             sum(coalesce(amount, 0)) OVER (PARTITION BY year_month, channel ORDER BY n) AS upto
+      FROM g LEFT JOIN s USING (year_month, channel, n))
+SELECT year_month, channel, n::INT AS month_no, new_customers, round(amount, 2) AS spend, round(upto, 2) AS spend_to_date,
+       round(upto, 2) / new_customers AS spend_per_customer
+FROM c WHERE CAST(year_month || '-01' AS TIMESTAMP) + to_months(n::INT + 2) <= TIMESTAMP '2023-01-01'"""
+
+DASHBOARD_MART_SQL = f"""
+WITH acq AS ({_ACQ}), b AS ({_bounds(20, _ELIGIBLE)}),
+e AS (SELECT min(closed_at)::DATE::TIMESTAMP AS lo, max(closed_at)::DATE::TIMESTAMP AS hi FROM acq)
+SELECT 'Store ' || b.store_id AS series, acq.year_month, acq.channel, count(*) AS num_customers
+FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north AND acq.longitude BETWEEN b.west AND b.east CROSS JOIN e
+WHERE acq.closed_at BETWEEN e.lo AND e.hi GROUP BY 1, 2, 3
+UNION ALL SELECT market, year_month, channel, num_customers FROM ({ALL_MARKET_SERIES_SQL})"""

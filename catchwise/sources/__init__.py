@@ -1 +1 @@
-"""Sources and sinks: declared schemas, parquet and JDBC readers, versioned snapshots."""
+"""Sources and sinks: declared schemas, parquet and JDBC readers, stored tables."""

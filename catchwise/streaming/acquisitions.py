@@ -1,19 +1,15 @@
 """Keep first purchases, monthly new-customer counts and store catchment series current.
 
-Receipt lines arrive as parquet files in a folder and are read with
-`readStream` in arrival order.  Each micro-batch is applied in `foreachBatch`:
-
-1. The batch's customers are the only ones whose first purchase can change.
-   Their stored rows are merged with the batch (the earliest purchase is a
-   minimum, so a late line can move it earlier or, being undated, make it
-   undated), and the state table is republished with those rows replaced.
-2. Monthly counts and store series are revised by difference: +1 for each
-   touched customer's new row, -1 for its old row (unchanged customers cancel
-   out), so earlier months are corrected when a late line moves a customer.
-
-State is versioned by batch id.  Batch b always starts from the newest state
-version below b and publishes version b, so a batch replayed after a failure
-or restart republishes the same rows: nothing is lost or counted twice.
+Receipt lines arrive as parquet files in a folder.  A streaming aggregation keeps each customer's first
+purchase in Spark's own state store, and only customers with lines in a batch leave it again.  Their rows
+are added to the first-purchase table, and what they change in the counts is added to the tables of
+changes: +1 for a customer's new first purchase and -1 for the one before.  So a late line corrects
+earlier months, and no batch rewrites a table.
+
+After a failure or restart Spark repeats the last batch.  Its first purchases are the same ones again,
+and its changes carry the batch's number, so repeats are left out when they are summed.
+
+With many customers, set spark.sql.streaming.stateStore.providerClass to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -24,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwise.functions.channels import selling_channel
+from catchwise.functions.columns import month_label
 from catchwise.operators import catchment as C
 from catchwise.operators.cohort import attach_addresses
-from catchwise.operators.first_purchase import FIRST_PURCHASE_COLUMNS, first_purchase, merge_first_purchases
+from catchwise.operators.first_purchase import earliest_per_customer, purchase_candidates
+from catchwise.sources.first_purchases import add_first_purchases, reported, stored_first_purchases
 from catchwise.sources.schemas import RECEIPT_LINES
-from catchwise.sources.snapshots import publish, read_current
 
 FIRST = "first_purchases"
 MONTHLY = "monthly_new_customers"
 SERIES = "all_store_series"
+KEYS = {MONTHLY: ("year_month", "channel"), SERIES: ("store_id", "year_month", "channel")}
 
 
 @dataclass
@@ -47,75 +45,51 @@ class CatchmentInputs:
     end: str
 
 
-def _monthly(fp: DataFrame, sign: int) -> DataFrame:
-    return (fp.where(F.col("closed_at").isNotNull())
-            .groupBy("year_month", selling_channel("store_id").alias("channel"))
-            .agg((F.count(F.lit(1)) * sign).alias("num_customers")))
-
-
-def _series(fp: DataFrame, inputs: CatchmentInputs, sign: int) -> DataFrame:
-    dated = fp.where(F.col("closed_at").isNotNull()).select("customer_id", "closed_at", "year_month")
-    rows = attach_addresses(dated, inputs.locations, inputs.tenure)
-    return (C.all_store_series(rows, inputs.active, inputs.radius, inputs.start, inputs.end)
-            .withColumn("num_customers", F.col("num_customers") * sign))
-
-
-def _revise(prev: DataFrame | None, plus: DataFrame, minus: DataFrame, keys: list[str]) -> DataFrame:
-    parts = plus.unionByName(minus)
-    if prev is not None:
-        parts = parts.unionByName(prev.select(*keys, "num_customers"))
-    return (parts.groupBy(*keys).agg(F.sum("num_customers").cast("bigint").alias("num_customers"))
-            .where(F.col("num_customers") != 0))
-
-
-def apply_batch(batch: DataFrame, batch_id: int, state_root: str, outputs: tuple[str, ...],
-                catchment: CatchmentInputs | None = None) -> None:
-    """Fold one micro-batch of receipt lines into the state tables (see module docstring)."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    prev = read_current(spark, state_root, FIRST, before=batch_id)
-    touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    if prev is None:
-        old_rows = None
-        new_rows = first_purchase(batch)
-        table = new_rows
-    else:
-        old_rows = prev.join(touched, "customer_id", "left_semi")
-        new_rows = merge_first_purchases(old_rows, batch)
-        table = prev.join(touched, "customer_id", "left_anti").unionByName(new_rows)
-    # Unchanged customers cancel out: their old row counts -1 and their new row +1.
-    old_changed = new_rows.limit(0) if old_rows is None else old_rows
-    new_changed = new_rows
-    publish(table.select(*FIRST_PURCHASE_COLUMNS), state_root, FIRST, version=batch_id)
-    if MONTHLY in outputs:
-        prev_m = read_current(spark, state_root, MONTHLY, before=batch_id)
-        revised = _revise(prev_m, _monthly(new_changed, 1), _monthly(old_changed, -1), ["year_month", "channel"])
-        publish(revised, state_root, MONTHLY, version=batch_id)
-    if SERIES in outputs and catchment is not None:
-        prev_s = read_current(spark, state_root, SERIES, before=batch_id)
-        revised = _revise(prev_s, _series(new_changed, catchment, 1), _series(old_changed, catchment, -1),
-                          ["store_id", "year_month", "channel"])
-        publish(revised, state_root, SERIES, version=batch_id)
-    batch.unpersist()
-
-
-def run(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str, *,
-        outputs: tuple[str, ...] = (FIRST,), catchment: CatchmentInputs | None = None,
-        files_per_batch: int = 1, timeout_s: float | None = None) -> dict[str, DataFrame]:
-    """Process every file now in `source_dir` (restartable from `checkpoint_dir`); return current state."""
-    stream = (spark.readStream.schema(RECEIPT_LINES).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    q = (stream.writeStream
-         .foreachBatch(lambda df, bid: apply_batch(df, bid, state_root, outputs, catchment))
-         .option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
-    out = {}
-    for name in (FIRST,) + tuple(o for o in outputs if o != FIRST):
-        df = read_current(spark, state_root, name)
-        if df is not None:
-            out[name] = df
-    return out
+def first_purchases_so_far(lines: DataFrame) -> DataFrame:
+    """(customer_id, closed_at, store_id) as a streaming aggregation; nulls come first, as in `first_purchase`."""
+    return (purchase_candidates(lines).groupBy("customer_id").agg(F.min(F.struct("closed_at", "store_id")).alias("first"))
+            .select("customer_id", "first.*"))
+
+
+def _counts(first: DataFrame, name: str, catchment: CatchmentInputs | None) -> DataFrame:
+    dated = first.where("closed_at is not null").withColumn("year_month", month_label("closed_at"))
+    if name == MONTHLY:
+        return dated.groupBy("year_month", selling_channel("store_id").alias("channel")).agg(F.count("*").alias("num_customers"))
+    rows = attach_addresses(dated.select("customer_id", "closed_at", "year_month"), catchment.locations, catchment.tenure)
+    return C.all_store_series(rows, catchment.active, catchment.radius, catchment.start, catchment.end)
+
+
+def apply_batch(found: DataFrame, batch: int, root: str, outputs: tuple[str, ...], catchment: CatchmentInputs | None = None) -> None:
+    """Add one batch of first purchases, and the changes that it makes to the counts, to the tables below `root`."""
+    spark, folder = found.sparkSession, f"{root}/{FIRST}"
+    add_first_purchases(found, folder, batch)
+    known = reported(spark, folder)
+    now = known.where(F.col("batch") == batch).distinct()
+    before = earliest_per_customer(known.where(F.col("batch") < batch).join(now.select("customer_id"), "customer_id", "left_semi"))
+    for name in outputs:
+        if name != FIRST:
+            gone = _counts(before, name, catchment).withColumn("num_customers", -F.col("num_customers"))
+            (_counts(now, name, catchment).unionByName(gone).groupBy(*KEYS[name]).agg(F.sum("num_customers").alias("num_customers"))
+             .where("num_customers <> 0").withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(f"{root}/{name}"))
+
+
+def current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as of the last batch."""
+    if name == FIRST:
+        return stored_first_purchases(spark, f"{root}/{FIRST}")
+    columns = ", ".join(f"{k} string" for k in KEYS[name]) + ", num_customers long, batch long"
+    return (spark.read.schema(columns).parquet(f"{root}/{name}").distinct().groupBy(*KEYS[name])
+            .agg(F.sum("num_customers").alias("num_customers")).where("num_customers <> 0"))
+
+
+def run(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, *, outputs: tuple[str, ...] = (FIRST,),
+        catchment: CatchmentInputs | None = None, files_per_batch: int = 1, timeout_s: float | None = None) -> dict[str, DataFrame]:
+    """Process every file now in `source_dir`, from where `checkpoint_dir` left off; return the current tables."""
+    stream = spark.readStream.schema(RECEIPT_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    query = (first_purchases_so_far(stream).writeStream.outputMode("update")
+             .foreachBatch(lambda found, batch: apply_batch(found, batch, root, outputs, catchment))
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    if query.exception() is not None:
+        raise query.exception()
+    return {name: current(spark, root, name) for name in outputs}

@@ -24,12 +24,11 @@ def test_a_chain_of_64_customers_takes_few_rounds(spark, monkeypatch):
 
 
 def test_only_a_missing_table_counts_as_none(spark, tmp_path):
-    assert snapshots.current(spark, str(tmp_path), "never_published") is None
-    broken = tmp_path / "broken" / "_manifest"
-    broken.mkdir(parents=True)
-    (broken / "part-0.parquet").write_text("no parquet")
+    assert snapshots.read_current(spark, str(tmp_path), "never_published") is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "current").write_text("no pointer")
     with pytest.raises(Exception):
-        snapshots.current(spark, str(tmp_path), "broken")
+        snapshots.read_current(spark, str(tmp_path), "broken")
 
 
 def test_white_space_of_any_kind_is_trimmed(spark):

@@ -1,12 +1,9 @@
 """The streaming first-purchase state equals the batch result, across restarts and replays."""
 
 import datetime as dt
-import os
-import tempfile
 
 from catchwise.operators.first_purchase import first_purchase
 from catchwise.sources.schemas import RECEIPT_LINES
-from catchwise.sources.snapshots import read_current
 from catchwise.streaming import acquisitions as S
 from tests.helpers import normalise
 
@@ -37,29 +34,34 @@ def _write(spark, rows, folder):
     spark.createDataFrame(rows, RECEIPT_LINES).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_restart_equals_batch(spark):
-    root = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
-    source = os.path.join(root, "source")
+def _monthly(rows):
+    return {(r.year_month, r.channel): r.num_customers for r in rows.collect()}
+
+
+def test_stream_restart_equals_batch(spark, tmp_path):
+    source, state, checkpoint = (str(tmp_path / n) for n in ("source", "state", "checkpoint"))
     _write(spark, EARLY, source)
     outputs = (S.FIRST, S.MONTHLY)
-    S.run(spark, source, os.path.join(root, "state"), os.path.join(root, "ck"), outputs=outputs)
+    S.run(spark, source, state, checkpoint, outputs=outputs)
+    before = {p for p in (tmp_path / "state").rglob("*.parquet")}
     _write(spark, LATE, source)
-    out = S.run(spark, source, os.path.join(root, "state"), os.path.join(root, "ck"), outputs=outputs)
+    out = S.run(spark, source, state, checkpoint, outputs=outputs)
     want = first_purchase(spark.createDataFrame(EARLY + LATE, RECEIPT_LINES))
     assert normalise(out[S.FIRST].collect()) == normalise(want.collect())
-    got = {(r.year_month, r.channel): r.num_customers for r in out[S.MONTHLY].collect()}
-    assert got == {("2020-02", "ECOMM"): 1, ("2020-04", "STORES"): 1, ("2020-05", "TRENDSEND"): 1,
-                   ("2020-06", "STORES"): 1}
+    assert _monthly(out[S.MONTHLY]) == {("2020-02", "ECOMM"): 1, ("2020-04", "STORES"): 1, ("2020-05", "TRENDSEND"): 1, ("2020-06", "STORES"): 1}
+    # Nothing stored before the second run was rewritten, and only the customers of the new lines were added.
+    assert before <= {p for p in (tmp_path / "state").rglob("*.parquet")}
+    late = spark.read.parquet(f"{state}/{S.FIRST}").where("batch > 0")
+    assert {r.customer_id for r in late.collect()} == {10, 11, 14}
 
 
-def test_replayed_batch_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="stream-replay-", dir="/tmp")
-    early = spark.createDataFrame(EARLY, RECEIPT_LINES)
-    late = spark.createDataFrame(LATE, RECEIPT_LINES)
-    S.apply_batch(early, 0, root, (S.FIRST, S.MONTHLY))
-    S.apply_batch(late, 1, root, (S.FIRST, S.MONTHLY))
-    once = normalise(read_current(spark, root, S.MONTHLY).collect())
-    S.apply_batch(late, 1, root, (S.FIRST, S.MONTHLY))
-    assert normalise(read_current(spark, root, S.MONTHLY).collect()) == once
-    want = first_purchase(early.unionByName(late))
-    assert normalise(read_current(spark, root, S.FIRST).collect()) == normalise(want.collect())
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    root, outputs = str(tmp_path), (S.FIRST, S.MONTHLY)
+    lines = [spark.createDataFrame(rows, RECEIPT_LINES) for rows in (EARLY, EARLY + LATE)]
+    found = [S.first_purchases_so_far(x) for x in lines]
+    S.apply_batch(found[0], 0, root, outputs)
+    S.apply_batch(found[1].where("customer_id in (10, 11, 14)"), 1, root, outputs)
+    once = _monthly(S.current(spark, root, S.MONTHLY))
+    S.apply_batch(found[1].where("customer_id in (10, 11, 14)"), 1, root, outputs)
+    assert _monthly(S.current(spark, root, S.MONTHLY)) == once
+    assert normalise(S.current(spark, root, S.FIRST).collect()) == normalise(first_purchase(lines[1]).collect())
