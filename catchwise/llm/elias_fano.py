@@ -50,6 +50,15 @@ class EliasFano:
         high = (ones - np.arange(a, b)).astype(np.uint64)
         return whole.view("<u8").ravel() | (high << np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else np.uint64(0))
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at sorted places."""
+        out = np.zeros(len(places), np.int64)
+        bounds = np.searchsorted(places, np.arange(len(self.known) + 1) * STEP)
+        for step in np.flatnonzero(np.diff(bounds)):
+            a, b = bounds[step], bounds[step + 1]
+            out[a:b] = self.part(step)[places[a:b] - step * STEP]
+        return out
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted number, or -1; wanted numbers must be sorted."""
         found = np.full(len(wanted), -1, np.int64)
@@ -63,26 +72,34 @@ class EliasFano:
         return found
 
 
-class BigramTrie:
-    """Contexts, and below each its successors with their quantised probabilities.
+class TrieLevel:
+    """Contexts, and below each its successors with their codes.
 
-    A successor is known by 32 bits that mean something only below its context.  With the context's
-    number in front they rise through the whole level, which is what the coding needs.
+    Each context points to where its successors begin.  These pointers rise, so they are coded like the
+    contexts.  A successor is known by 32 bits that mean something only below its context, and is searched
+    only there.
     """
 
-    def __init__(self, contexts: np.ndarray, owner: np.ndarray, successors: np.ndarray, probabilities: np.ndarray):
+    def __init__(self, contexts: np.ndarray, owner: np.ndarray, successors: np.ndarray, codes: np.ndarray):
         self.contexts = EliasFano(contexts)
-        self.successors = EliasFano(owner.astype(np.uint64) << np.uint64(32) | successors.astype(np.uint64))
-        self.codes = mapped(quantise(probabilities))
-
-    def lookup(self, contexts: np.ndarray, owner: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Quantised probabilities of sorted pairs, 0 where one was never seen; contexts are sorted
-        and distinct, and owner is each pair's place among them."""
-        number = self.contexts.find(contexts)[owner]
-        known = np.flatnonzero(number >= 0)
-        at = self.successors.find(number[known].astype(np.uint64) << np.uint64(32) | successors[known].astype(np.uint64))
+        self.pointers = EliasFano(np.searchsorted(owner, np.arange(len(contexts) + 1)).astype(np.uint64))
+        self.successors, self.codes = mapped(successors), mapped(codes)
+
+    def lookup(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """Codes of the successors asked for, 0 where one was never seen; contexts are sorted and
+        distinct, and sizes tells how many successors belong to each."""
+        number = self.contexts.find(contexts)
+        begin, end = np.repeat(self.pointers.at(number), sizes), np.repeat(self.pointers.at(number + 1), sizes)
+        last = end
+        while (open := begin < end).any():
+            middle = (begin + end) // 2
+            less = np.zeros(len(open), bool)
+            less[open] = self.successors[middle[open]] < successors[open]
+            begin, end = np.where(less, middle + 1, begin), np.where(open & ~less, middle, end)
         out = np.zeros(len(successors), np.uint16)
-        out[known[at >= 0]] = self.codes[at[at >= 0]]
+        inside = np.flatnonzero(begin < last)
+        inside = inside[self.successors[begin[inside]] == successors[inside]]
+        out[inside] = self.codes[begin[inside]]
         return out
 
 

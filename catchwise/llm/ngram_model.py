@@ -1,10 +1,12 @@
 """Language-model scores of documents from trigrams counted over the whole corpus.
 
-The model grows with the corpus, so no task ever holds all of it.  Documents become blocks of about
-two million tokens.  Each block sends its distinct words, word pairs and triples to shards by hash; a
-shard adds up the training counts of all blocks, builds its part of the model, an Elias-Fano trie of
-contexts and successors, and answers each block from it.  Back in the block, the answers give every
-token's probability.
+The model is a trie of words, word pairs and triples.  It grows with the corpus, so its levels are spread
+over shards by context: a shard holds contexts and, below each, its successors.  Documents become blocks of
+about a million tokens, each a file in the shared folder that a task reads when its turn comes.  A block
+sends its distinct words, then its pairs below their first word, then its triples below their first two, to
+the shards.  A shard adds up the training counts of all blocks, builds its part of the trie and answers each
+block from it.  Back in the block, the answers give every token's probability.  A block sends a shard one
+message or none, so there are never more messages than contexts in blocks.
 
 The probability of a word w after a word v is (count(v w) + PRIOR * p(w)) / (count(v) + PRIOR), where
 p(w) comes from the word's own count less a discount, which leaves unseen words a share of their own.
@@ -12,12 +14,14 @@ All unseen words count as one.  The context of the first word is the end token.
 the probability is (count(u v w) + PRIOR * p(w after v)) / (count(u v) + PRIOR), so that contexts
 never seen leave it to the shorter one.
 
-A word that is a context for more than one in 4,096 tokens has its successors spread over all shards.
+A context of more than one in 4,096 tokens has its successors spread over all shards.
 Null and empty texts are an end token alone.  With nothing to learn from every probability is 1.
 """
 
 from __future__ import annotations
 
+import io
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -30,10 +34,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwise.llm.arrays import Texts, mix, slices
-from catchwise.llm.elias_fano import BigramTrie, EliasFano, mapped, probability, quantise
+from catchwise.llm.elias_fano import TrieLevel, probability, quantise
+from catchwise.sources.files import opened
+from catchwise.sources.session import shared_root
 
 PRIOR = 60.0
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
 HOT_SHARE = 4096
 END = np.uint64(1)
@@ -55,40 +61,89 @@ def held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, ids, lengths, tokens = 0, [], [], []
-
-    def block() -> pa.RecordBatch:
-        words, codes, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        common = np.argsort(-count, kind="stable")
-        rank = np.empty(len(common), np.int64)
-        rank[common] = np.arange(len(common))
-        row = {"block": [TaskContext.get().partitionId() << 32 | number], "ids": [ids], "lengths": [_pack(np.concatenate(lengths), np.uint32)],
-               "words": [_pack(words[common], np.uint64)], "tokens": [_pack(rank[codes], np.uint32)], "n_tokens": [len(codes)]}
-        return pa.RecordBatch.from_pydict(row, schema=pa.schema(
-            {"block": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.binary(), "words": pa.binary(), "tokens": pa.binary(), "n_tokens": pa.int64()}))
-
-    for part in slices(batches):
-        texts = Texts(part.column("text"), lower=True)
-        start, end, first = texts.words()
-        ids += part.column("doc_id").to_pylist()
-        lengths.append(np.diff(first) + 1)
-        tokens.append(np.insert(np.maximum(texts.hashes(start, end), END + np.uint64(1)), first[1:], END))
-        if sum(map(len, tokens)) >= BLOCK_TOKENS:
+def _write_blocks(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write documents as blocks below `folder`; gives (block, path, n_tokens)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, lengths, tokens = 0, [], [], []
+
+        def block() -> pa.RecordBatch:
+            words, codes, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            common = np.argsort(-count, kind="stable")
+            rank = np.empty(len(common), np.int64)
+            rank[common] = np.arange(len(common))
+            known = np.array([i is not None for i in ids])
+            parts = {"ids": np.array([i or 0 for i in ids], np.int64), "known": known, "lengths": np.concatenate(lengths).astype(np.uint32)}
+            packed = io.BytesIO()
+            np.savez(packed, **{k: np.frombuffer(_pack(v, v.dtype), np.uint8) for k, v in parts.items()},
+                     words=np.frombuffer(_pack(words[common], np.uint64), np.uint8), tokens=np.frombuffer(_pack(rank[codes], np.uint32), np.uint8))
+            path = f"{folder}/{uuid.uuid4().hex}"
+            system, place = opened(path)
+            with system.open_output_stream(place) as file:
+                file.write(packed.getvalue())
+            return pa.RecordBatch.from_pydict({"block": [TaskContext.get().partitionId() << 32 | number], "path": [path], "n_tokens": [len(codes)]})
+
+        for part in slices(batches):
+            texts = Texts(part.column("text"), lower=True)
+            start, end, first = texts.words()
+            ids += part.column("doc_id").to_pylist()
+            lengths.append(np.diff(first) + 1)
+            tokens.append(np.insert(np.maximum(texts.hashes(start, end), END + np.uint64(1)), first[1:], END))
+            if sum(map(len, tokens)) >= BLOCK_TOKENS:
+                yield block()
+                number, ids, lengths, tokens = number + 1, [], [], []
+        if ids:
             yield block()
-            number, ids, lengths, tokens = number + 1, [], [], []
-    if ids:
-        yield block()
+    return run
+
+
+class _Grams:
+    """Distinct successors by shard, context and successor, with training counts and the place of each token's."""
+
+    def __init__(self, contexts: np.ndarray, context_of: np.ndarray, words: np.ndarray, tokens: np.ndarray, training: np.ndarray,
+                 shards: int, hot: np.ndarray):
+        keys, which = np.unique(context_of * len(words) + tokens, return_inverse=True)
+        self.owner, self.word = np.divmod(keys, len(words))
+        self.successor = (mix(words) >> np.uint64(32))[self.word]
+        self.context = contexts[self.owner]
+        spread = np.isin(contexts, hot)[self.owner]
+        shard = ((self.context * np.uint64(shards) >> np.uint64(48)) + np.where(spread, self.successor, np.uint64(0))) % np.uint64(shards)
+        order = np.lexsort((self.successor, self.context, shard))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.which = place[which]
+        self.owner, self.successor, self.context = self.owner[order], self.successor[order], self.context[order]
+        self.count = np.bincount(self.which[training], minlength=len(order))
+        self.bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+
+    def messages(self, block: int) -> Iterator[dict]:
+        for s, (a, b) in enumerate(zip(self.bounds[:-1], self.bounds[1:])):
+            if a < b:
+                new = np.flatnonzero(np.concatenate([[True], self.context[a + 1:b] != self.context[a:b - 1]]))
+                yield {"shard": s, "block": block, "contexts": _pack(np.diff(self.context[a:b][new], prepend=np.uint64(0)), np.uint64),
+                       "sizes": _pack(np.diff(new, append=b - a), np.uint32), "successors": _pack(self.successor[a:b], np.uint32),
+                       "counts": _pack(self.count[a:b], np.uint32)}
+
+
+def _below(context: np.ndarray, successor: np.ndarray) -> np.ndarray:
+    """The 48 bits by which a pair is known as a context of its own."""
+    return mix(mix(context) + successor) >> np.uint64(16)
 
 
 class _Block:
     """A block's words, tokens and which tokens are for training."""
 
-    def __init__(self, row: dict):
-        self.ids, self.lengths = row["ids"], _unpack(row["lengths"], np.uint32).astype(np.int64)
-        self.words, self.tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32).astype(np.int64)
+    def __init__(self, path: str):
+        system, place = opened(path)
+        with system.open_input_file(place) as file:
+            parts = np.load(io.BytesIO(file.read()))
+        load = lambda name, kind: _unpack(parts[name].tobytes(), kind)
+        self.ids = [i if k else None for i, k in zip(load("ids", np.int64).tolist(), load("known", np.bool_).tolist())]
+        self.lengths = load("lengths", np.uint32).astype(np.int64)
+        self.words, self.tokens = load("words", np.uint64), load("tokens", np.uint32).astype(np.int64)
         self.held = np.array([held_out(i) for i in self.ids])
         self.training = np.repeat(~self.held, self.lengths)
+        self.inner = np.ones(len(self.tokens), bool)
+        self.inner[np.cumsum(self.lengths) - self.lengths] = False
 
     def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of the words by shard and hash, and where each shard's begin."""
@@ -96,48 +151,36 @@ class _Block:
         order = np.lexsort((self.words, shard))
         return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
-    def pairs(self, shards: int, hot: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Distinct pairs by shard, context and successor: context word, successor key, training
-        count, where each shard's begin, and the pair of each token."""
-        before = np.empty_like(self.tokens)
-        before[1:], before[0] = self.tokens[:-1], np.flatnonzero(self.words == END)[0]
-        keys, which = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        context, word = np.divmod(keys, len(self.words))
-        successor = (mix(self.words) >> np.uint64(32))[word]
-        spread = np.isin(self.words, hot)[context]
-        shard = ((self.words[context] >> np.uint64(20)) + np.where(spread, successor, np.uint64(0))) % np.uint64(shards)
-        order = np.lexsort((successor, self.words[context], shard))
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        which = place[which]
-        count = np.bincount(which[self.training], minlength=len(order))
-        return context[order], successor[order], count, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64)), which
-
-    def triples(self, shards: int) -> tuple[np.ndarray, ...]:
-        """Distinct triples as sorted numbers of 48 bits, their training counts, where each shard's
-        begin, the triple of each token that has one, and which tokens do: all but a text's first."""
-        word = mix(self.words)[self.tokens]
-        inner = np.ones(len(word), bool)
-        inner[np.cumsum(self.lengths) - self.lengths] = False
-        numbers = mix(mix(mix(np.roll(word, 2)) + np.roll(word, 1)) + word)[inner] >> np.uint64(16)
-        keys, which = np.unique(numbers, return_inverse=True)
-        count = np.bincount(which[self.training[inner]], minlength=len(keys))
-        edges = np.array([(s << 48) // shards for s in range(shards + 1)], np.uint64)
-        return keys, count, np.searchsorted(keys, edges), which, inner
-
-
-def _rows(run: Callable[[dict], Iterator[dict]], schema: str) -> dict:
-    """Arguments of mapInPandas that apply a function to each row."""
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            for row in frame.to_dict("records"):
-                yield pd.DataFrame(run(row))
-    return {"func": frames, "schema": schema}
+    def pairs(self, shards: int, hot: np.ndarray) -> _Grams:
+        """Words below the word before them; a text's first word follows the end token."""
+        before = np.roll(self.tokens, 1)
+        before[~self.inner] = np.flatnonzero(self.words == END)[0]
+        return _Grams(self.words >> np.uint64(16), before, self.words, self.tokens, self.training, shards, hot >> np.uint64(16))
+
+    def triples(self, pairs: _Grams, shards: int, hot: np.ndarray) -> _Grams:
+        """Words below the pair before them, for all tokens but a text's first."""
+        return _Grams(_below(pairs.context, pairs.successor), np.roll(pairs.which, 1)[self.inner], self.words, self.tokens[self.inner],
+                      self.training[self.inner], shards, hot)
+
+
+def _rows(run: Callable[[dict], Iterator[dict] | dict], schema: str) -> dict:
+    """Arguments of mapInArrow that apply a function to one row after the other."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    kind = to_arrow_schema(_parse_datatype_string(schema))
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for i in range(part.num_rows):
+                out = run(part.slice(i, 1).to_pylist()[0])
+                yield pa.RecordBatch.from_pydict(out, schema=kind) if isinstance(out, dict) else pa.RecordBatch.from_pylist(list(out), schema=kind)
+    return {"func": batches, "schema": schema}
 
 
 def _ask_words(shards: int) -> dict:
     def run(row: dict) -> list[dict]:
-        block = _Block(row)
+        block = _Block(row["path"])
         order, bounds = block.by_shard(shards)
         count = np.bincount(block.tokens[block.training], minlength=len(order))[order]
         words = block.words[order]
@@ -158,116 +201,97 @@ def _count_words(hot_count: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         return pd.DataFrame({
             "shard": asked["shard"], "block": asked["block"], "counts": [_pack(p, np.uint64) for p in parts],
             "figures": [figures if i == 0 else [0] * 4 for i in range(len(parts))],
-            "hot": [distinct[hot].view(np.int64).tolist() if i == 0 else none for i in range(len(parts))],
-            "hot_counts": [total[hot].tolist() if i == 0 else none for i in range(len(parts))]})
+            "hot": [distinct[hot].view(np.int64).tolist() if i == 0 else none for i in range(len(parts))]})
     return run
 
 
-def _ask_pairs(shards: int, hot: np.ndarray) -> dict:
-    def run(row: dict) -> list[dict]:
-        block = _Block(row)
-        context, successor, count, bounds, _ = block.pairs(shards, hot)
-        asked = []
-        for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if a < b:
-                new = np.flatnonzero(np.diff(context[a:b], prepend=-1))
-                asked.append({"shard": s, "block": row["block"], "contexts": _pack(block.words[context[a:b][new]], np.uint64),
-                              "sizes": _pack(np.diff(new, append=b - a), np.uint32),
-                              "successors": _pack(successor[a:b], np.uint32), "counts": _pack(count[a:b], np.uint32)})
-        return asked
-    return _rows(run, "shard int, block long, contexts binary, sizes binary, successors binary, counts binary")
+MESSAGE = "shard int, block long, contexts binary, sizes binary, successors binary, counts binary"
+ANSWER = "shard int, block long, codes binary, hot array<long>"
 
 
-def _answer_pairs(hot: np.ndarray, hot_counts: np.ndarray, prior: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def run(asked: pd.DataFrame) -> pd.DataFrame:
-        contexts = [_unpack(c, np.uint64) for c in asked["contexts"]]
-        sizes = [_unpack(s, np.uint32).astype(np.int64) for s in asked["sizes"]]
-        successors = [_unpack(s, np.uint32) for s in asked["successors"]]
-        counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
-        known, which = np.unique(np.concatenate(contexts), return_inverse=True)
-        owner = np.repeat(which, np.concatenate(sizes)).astype(np.uint64)
-        keys = (owner << np.uint64(32) | np.concatenate(successors))[counts > 0]
-        pairs, pair = np.unique(keys, return_inverse=True)
-        seen = np.bincount(pair, counts[counts > 0], len(pairs))
-        above = (pairs >> np.uint64(32)).astype(np.int64)
-        total = np.bincount(above, seen, len(known))
-        place = np.minimum(np.searchsorted(known, hot), len(known) - 1)
-        here = known[place] == hot
-        total[place[here]] = hot_counts[here]
-        trie = BigramTrie(known, above, (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), seen / (total[above] + prior))
-        answers = [trie.lookup(c, np.repeat(np.arange(len(c)), n), s) for c, n, s in zip(contexts, sizes, successors)]
-        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": [_pack(a, np.uint16) for a in answers]})
-    return run
+def _ask_pairs(shards: int, hot: np.ndarray) -> dict:
+    return _rows(lambda row: _Block(row["path"]).pairs(shards, hot).messages(row["block"]), MESSAGE)
 
 
-def _ask_triples(shards: int) -> dict:
-    def run(row: dict) -> list[dict]:
-        keys, count, bounds, _, _ = _Block(row).triples(shards)
-        return [{"shard": s, "block": row["block"], "triples": _pack(np.diff(keys[a:b], prepend=np.uint64(0)), np.uint64), "counts": _pack(count[a:b], np.uint32)}
-                for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-    return _rows(run, "shard int, block long, triples binary, counts binary")
+def _ask_triples(shards: int, hot: np.ndarray, hot_pairs: np.ndarray) -> dict:
+    def run(row: dict) -> Iterator[dict]:
+        block = _Block(row["path"])
+        return block.triples(block.pairs(shards, hot), shards, hot_pairs).messages(row["block"])
+    return _rows(run, MESSAGE)
 
 
-def _answer_triples(total: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Each triple's quantised share of all training tokens, 0 where it was never seen."""
+def _answer(total: int, hot_count: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Each successor's quantised share of all training tokens, 0 where it was never seen below its
+    context, and the pairs that are frequent contexts themselves."""
     def run(asked: pd.DataFrame) -> pd.DataFrame:
-        triples = [np.cumsum(_unpack(t, np.uint64), dtype=np.uint64) for t in asked["triples"]]
+        contexts = [np.cumsum(_unpack(c, np.uint64), dtype=np.uint64) for c in asked["contexts"]]
+        sizes = [_unpack(s, np.uint32).astype(np.int64) for s in asked["sizes"]]
+        successors = [_unpack(s, np.uint32) for s in asked["successors"]]
         counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
-        wanted, which = np.unique(np.concatenate(triples), return_inverse=True)
-        seen = np.bincount(which, counts, len(wanted))
-        level, codes = EliasFano(wanted[seen > 0]), mapped(quantise(seen[seen > 0] / max(1, total)))
-        at = level.find(wanted)
-        found = np.zeros(len(at), np.uint16)
-        found[at >= 0] = codes[at[at >= 0]]
-        answers = [_pack(a, np.uint16) for a in np.split(found[which], np.cumsum([len(t) for t in triples])[:-1])]
-        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": answers})
+        known, which = np.unique(np.concatenate(contexts), return_inverse=True)
+        keys = np.repeat(which, np.concatenate(sizes)).astype(np.uint64) << np.uint64(32) | np.concatenate(successors)
+        grams, gram = np.unique(keys[counts > 0], return_inverse=True)
+        seen = np.bincount(gram, counts[counts > 0], len(grams))
+        owner, successor = (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        frequent = seen >= hot_count
+        hot = _below(known[owner[frequent]], successor[frequent].astype(np.uint64)).astype(np.int64).tolist()
+        level = TrieLevel(known, owner, successor, quantise(seen / max(1, total)))
+        answers = [_pack(level.lookup(c, n, s), np.uint16) for c, n, s in zip(contexts, sizes, successors)]
+        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": answers, "hot": [hot if i == 0 else [] for i in range(len(answers))]})
     return run
 
 
-def _score(shards: int, hot: np.ndarray, distinct: int, total: int, once: int, twice: int, prior: float) -> dict:
+def _score(shards: int, hot: np.ndarray, hot_pairs: np.ndarray, distinct: int, total: int, once: int, twice: int, prior: float) -> dict:
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
+    def answers(row: dict, name: str, field: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.zeros(0, kind), *(_unpack(a[field], kind) for a in sorted(row[name] or [], key=lambda a: a["shard"]))])
+
     def run(row: dict) -> dict:
-        block = _Block(row)
+        block = _Block(row["path"])
         order, _ = block.by_shard(shards)
         count = np.empty(len(order))
-        count[order] = np.concatenate([_unpack(a["counts"], np.uint64) for a in sorted(row["word_answers"], key=lambda a: a["shard"])])
-        context, _, _, _, which = block.pairs(shards, hot)
-        seen = probability(np.concatenate([_unpack(a["codes"], np.uint16) for a in sorted(row["pair_answers"], key=lambda a: a["shard"])]))
+        count[order] = answers(row, "word_answers", "counts", np.uint64)
         single = np.where(count > 0, count - discount, discount * distinct) / total if total else np.ones(len(count))
-        chance = seen[which] + prior / (count[context[which]] + prior) * single[block.tokens]
+        pairs = block.pairs(shards, hot)
+        seen = np.rint(probability(answers(row, "pair_answers", "codes", np.uint16)) * total)
+        above = count[pairs.owner]
+        chance = (seen[pairs.which] + prior * single[block.tokens]) / (above[pairs.which] + prior)
+        triples = block.triples(pairs, shards, hot_pairs)
+        if len(triples.which):
+            found = np.rint(probability(answers(row, "triple_answers", "codes", np.uint16)) * total)
+            chance[block.inner] = (found[triples.which] + prior * np.minimum(chance[block.inner], 1)) / (seen[triples.owner][triples.which] + prior)
         begin = np.cumsum(block.lengths) - block.lengths
-        _, _, _, triple, inner = block.triples(shards)
-        if len(triple):
-            share = probability(np.concatenate([_unpack(a["codes"], np.uint16) for a in sorted(row["triple_answers"], key=lambda a: a["shard"])]))
-            before = np.roll(np.rint(seen[which] * (count[context[which]] + prior)), 1)[inner]
-            chance[inner] = (np.rint(share * total)[triple] + prior * np.minimum(chance[inner], 1)) / (before + prior)
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-        return {"doc_id": pd.array(block.ids, "Int64"), "held_out": block.held, "n_tokens": block.lengths,
-                "n_known": np.add.reduceat((count > 0).astype(np.int64)[block.tokens], begin), "train_tokens": total,
+        return {"doc_id": block.ids, "held_out": block.held, "n_tokens": block.lengths,
+                "n_known": np.add.reduceat((count > 0).astype(np.int64)[block.tokens], begin), "train_tokens": np.full(len(begin), total),
                 "base_score": np.add.reduceat(base[block.tokens], begin), "score": np.add.reduceat(np.log10(np.minimum(chance, 1)), begin)}
     return _rows(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", prior: float = PRIOR) -> DataFrame:
     """Base-10 log probability of every document, by the trigram model and by word counts alone."""
+    folder = f"{shared_root(docs.sparkSession)}/blocks-{uuid.uuid4().hex[:12]}"
+    system, place = opened(folder)
+    system.create_dir(place)
     blocks = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-              .mapInArrow(_blocks, "block long, ids array<long>, lengths binary, words binary, tokens binary, n_tokens long").checkpoint())
-    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(1, -(-tokens // SHARD_TOKENS))
-    words = (blocks.mapInPandas(**_ask_words(shards)).groupBy("shard").applyInPandas(
-        _count_words(max(2, tokens / HOT_SHARE)),
-        "shard int, block long, counts binary, figures array<long>, hot array<long>, hot_counts array<long>").checkpoint())
+              .mapInArrow(_write_blocks(folder), "block long, path string, n_tokens long").checkpoint())
+    number, tokens = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
+    shards = max(1, -(-(tokens or 0) // SHARD_TOKENS))
+    # A row names a whole file, so the tasks are set by the number of blocks.
+    blocks = blocks.repartition(max(1, number), "block")
+    words = (blocks.mapInArrow(**_ask_words(shards)).groupBy("shard").applyInPandas(
+        _count_words(max(2, (tokens or 0) / HOT_SHARE)),
+        "shard int, block long, counts binary, figures array<long>, hot array<long>").checkpoint())
     figures = words.agg(*[F.sum(F.col("figures")[i]) for i in range(4)]).first()
     distinct, total, once, twice = (int(x or 0) for x in figures)
-    rows = words.where(F.size("hot") > 0).select(F.explode(F.arrays_zip("hot", "hot_counts")).alias("h")).select("h.*").collect()
-    frequent = np.array(sorted((r[0] & 2**64 - 1, r[1]) for r in rows), np.uint64).reshape(-1, 2)
-    hot, hot_counts = frequent[:, 0], frequent[:, 1].astype(np.float64)
-    pairs = (blocks.mapInPandas(**_ask_pairs(shards, hot)).groupBy("shard")
-             .applyInPandas(_answer_pairs(hot, hot_counts, prior), "shard int, block long, codes binary"))
-    triples = (blocks.mapInPandas(**_ask_triples(shards)).groupBy("shard")
-               .applyInPandas(_answer_triples(total), "shard int, block long, codes binary"))
-    return (blocks.join(words.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("word_answers")), "block")
-            .join(pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "codes")).alias("pair_answers")), "block")
-            .join(triples.groupBy("block").agg(F.collect_list(F.struct("shard", "codes")).alias("triple_answers")), "block", "left")
-            .mapInPandas(**_score(shards, hot, distinct, total, once, twice, prior)))
+    frequent = lambda answers: np.array([r[0] & 2**64 - 1 for r in answers.select(F.explode("hot")).collect()], np.uint64)
+    hot = frequent(words)
+    answer = _answer(total, max(2, total / HOT_SHARE))
+    pairs = blocks.mapInArrow(**_ask_pairs(shards, hot)).groupBy("shard").applyInPandas(answer, ANSWER).checkpoint()
+    hot_pairs = frequent(pairs)
+    triples = blocks.mapInArrow(**_ask_triples(shards, hot, hot_pairs)).groupBy("shard").applyInPandas(answer, ANSWER)
+    of = lambda answers, field, name: answers.groupBy("block").agg(F.collect_list(F.struct("shard", field)).alias(name))
+    return (blocks.join(of(words, "counts", "word_answers"), "block").join(of(pairs, "codes", "pair_answers"), "block")
+            .join(of(triples, "codes", "triple_answers"), "block", "left")
+            .mapInArrow(**_score(shards, hot, hot_pairs, distinct, total, once, twice, prior)))
