@@ -90,12 +90,13 @@ class TrieLevel:
         distinct, and sizes tells how many successors belong to each."""
         number = self.contexts.find(contexts)
         begin, end = np.repeat(self.pointers.at(number), sizes), np.repeat(self.pointers.at(number + 1), sizes)
-        last = end
-        while (open := begin < end).any():
-            middle = (begin + end) // 2
-            less = np.zeros(len(open), bool)
-            less[open] = self.successors[middle[open]] < successors[open]
-            begin, end = np.where(less, middle + 1, begin), np.where(open & ~less, middle, end)
+        last, open_ = end.copy(), np.flatnonzero(begin < end)
+        while len(open_):
+            low, high = begin[open_], end[open_]
+            middle = (low + high) // 2
+            less = self.successors[middle] < successors[open_]
+            begin[open_], end[open_] = np.where(less, middle + 1, low), np.where(less, high, middle)
+            open_ = open_[begin[open_] < end[open_]]
         out = np.zeros(len(successors), np.uint16)
         inside = np.flatnonzero(begin < last)
         inside = inside[self.successors[begin[inside]] == successors[inside]]

@@ -14,7 +14,8 @@ All unseen words count as one.  The context of the first word is the end token.
 the probability is (count(u v w) + PRIOR * p(w after v)) / (count(u v) + PRIOR), so that contexts
 never seen leave it to the shorter one.
 
-A context of more than one in 4,096 tokens has its successors spread over all shards.
+A word that is more than one in 4,096 tokens has its successors spread over all shards, and so has a pair of
+such words.
 Null and empty texts are an end token alone.  With nothing to learn from every probability is 1.
 """
 
@@ -33,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchwise.llm.arrays import Texts, mix, slices
+from catchwise.llm.arrays import Texts, distinct, mix, slices
 from catchwise.llm.elias_fano import TrieLevel, probability, quantise
 from catchwise.sources.files import opened
 from catchwise.sources.session import shared_root
@@ -100,26 +101,30 @@ class _Grams:
     """Distinct successors by shard, context and successor, with training counts and the place of each token's."""
 
     def __init__(self, contexts: np.ndarray, context_of: np.ndarray, words: np.ndarray, tokens: np.ndarray, training: np.ndarray,
-                 shards: int, hot: np.ndarray):
-        keys, which = np.unique(context_of * len(words) + tokens, return_inverse=True)
+                 shards: int, frequent: np.ndarray):
+        keys, which = distinct(context_of * len(words) + tokens)
         self.owner, self.word = np.divmod(keys, len(words))
         self.successor = (mix(words) >> np.uint64(32))[self.word]
         self.context = contexts[self.owner]
-        spread = np.isin(contexts, hot)[self.owner]
-        shard = ((self.context * np.uint64(shards) >> np.uint64(48)) + np.where(spread, self.successor, np.uint64(0))) % np.uint64(shards)
-        order = np.lexsort((self.successor, self.context, shard))
+        _, rank = distinct(contexts)
+        order = np.argsort(rank[self.owner].astype(np.uint64) << np.uint64(32) | self.successor)
+        shard = self.context * np.uint64(shards) >> np.uint64(48)
+        spread = frequent[self.owner]
+        if spread.any():
+            shard = (shard + np.where(spread, self.successor, np.uint64(0))) % np.uint64(shards)
+            order = order[np.argsort(shard[order].astype(np.uint16 if shards < 1 << 16 else np.uint32), kind="stable")]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         self.which = place[which]
-        self.owner, self.successor, self.context = self.owner[order], self.successor[order], self.context[order]
+        self.owner, self.word, self.successor, self.context = (x[order] for x in (self.owner, self.word, self.successor, self.context))
         self.count = np.bincount(self.which[training], minlength=len(order))
         self.bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
-    def messages(self, block: int) -> Iterator[dict]:
+    def messages(self, block: int, level: int) -> Iterator[dict]:
         for s, (a, b) in enumerate(zip(self.bounds[:-1], self.bounds[1:])):
             if a < b:
                 new = np.flatnonzero(np.concatenate([[True], self.context[a + 1:b] != self.context[a:b - 1]]))
-                yield {"shard": s, "block": block, "contexts": _pack(np.diff(self.context[a:b][new], prepend=np.uint64(0)), np.uint64),
+                yield {"level": level, "shard": s, "block": block, "contexts": _pack(np.diff(self.context[a:b][new], prepend=np.uint64(0)), np.uint64),
                        "sizes": _pack(np.diff(new, append=b - a), np.uint32), "successors": _pack(self.successor[a:b], np.uint32),
                        "counts": _pack(self.count[a:b], np.uint32)}
 
@@ -151,16 +156,14 @@ class _Block:
         order = np.lexsort((self.words, shard))
         return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
-    def pairs(self, shards: int, hot: np.ndarray) -> _Grams:
-        """Words below the word before them; a text's first word follows the end token."""
+    def grams(self, shards: int, hot: np.ndarray) -> tuple[_Grams, _Grams]:
+        """Words below the word before them, with the end token before a text's first, and words below the pair before them."""
         before = np.roll(self.tokens, 1)
         before[~self.inner] = np.flatnonzero(self.words == END)[0]
-        return _Grams(self.words >> np.uint64(16), before, self.words, self.tokens, self.training, shards, hot >> np.uint64(16))
-
-    def triples(self, pairs: _Grams, shards: int, hot: np.ndarray) -> _Grams:
-        """Words below the pair before them, for all tokens but a text's first."""
-        return _Grams(_below(pairs.context, pairs.successor), np.roll(pairs.which, 1)[self.inner], self.words, self.tokens[self.inner],
-                      self.training[self.inner], shards, hot)
+        hot = np.isin(self.words, hot)
+        pairs = _Grams(self.words >> np.uint64(16), before, self.words, self.tokens, self.training, shards, hot)
+        return pairs, _Grams(_below(pairs.context, pairs.successor), np.roll(pairs.which, 1)[self.inner], self.words, self.tokens[self.inner],
+                             self.training[self.inner], shards, hot[pairs.owner] & hot[pairs.word])
 
 
 def _rows(run: Callable[[dict], Iterator[dict] | dict], schema: str) -> dict:
@@ -192,8 +195,8 @@ def _ask_words(shards: int) -> dict:
 def _count_words(hot_count: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(asked: pd.DataFrame) -> pd.DataFrame:
         words = [_unpack(w, np.uint64) for w in asked["words"]]
-        distinct, which = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(which, np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]]), len(distinct)).astype(np.int64)
+        known, which = distinct(np.concatenate(words))
+        total = np.bincount(which, np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]]), len(known)).astype(np.int64)
         hot = total >= hot_count
         figures = [int((total > 0).sum()), int(total.sum()), int((total == 1).sum()), int((total == 2).sum())]
         parts = np.split(total[which], np.cumsum([len(w) for w in words])[:-1])
@@ -201,68 +204,53 @@ def _count_words(hot_count: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         return pd.DataFrame({
             "shard": asked["shard"], "block": asked["block"], "counts": [_pack(p, np.uint64) for p in parts],
             "figures": [figures if i == 0 else [0] * 4 for i in range(len(parts))],
-            "hot": [distinct[hot].view(np.int64).tolist() if i == 0 else none for i in range(len(parts))]})
+            "hot": [known[hot].view(np.int64).tolist() if i == 0 else none for i in range(len(parts))]})
     return run
 
 
-MESSAGE = "shard int, block long, contexts binary, sizes binary, successors binary, counts binary"
-ANSWER = "shard int, block long, codes binary, hot array<long>"
-
-
-def _ask_pairs(shards: int, hot: np.ndarray) -> dict:
-    return _rows(lambda row: _Block(row["path"]).pairs(shards, hot).messages(row["block"]), MESSAGE)
-
-
-def _ask_triples(shards: int, hot: np.ndarray, hot_pairs: np.ndarray) -> dict:
+def _ask_grams(shards: int, hot: np.ndarray) -> dict:
     def run(row: dict) -> Iterator[dict]:
-        block = _Block(row["path"])
-        return block.triples(block.pairs(shards, hot), shards, hot_pairs).messages(row["block"])
-    return _rows(run, MESSAGE)
+        for level, grams in enumerate(_Block(row["path"]).grams(shards, hot)):
+            yield from grams.messages(row["block"], level)
+    return _rows(run, "level int, shard int, block long, contexts binary, sizes binary, successors binary, counts binary")
 
 
-def _answer(total: int, hot_count: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Each successor's quantised share of all training tokens, 0 where it was never seen below its
-    context, and the pairs that are frequent contexts themselves."""
+def _answer_grams(total: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Each successor's quantised share of all training tokens, 0 where it was never seen below its context."""
     def run(asked: pd.DataFrame) -> pd.DataFrame:
         contexts = [np.cumsum(_unpack(c, np.uint64), dtype=np.uint64) for c in asked["contexts"]]
         sizes = [_unpack(s, np.uint32).astype(np.int64) for s in asked["sizes"]]
         successors = [_unpack(s, np.uint32) for s in asked["successors"]]
         counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
-        known, which = np.unique(np.concatenate(contexts), return_inverse=True)
+        known, which = distinct(np.concatenate(contexts))
         keys = np.repeat(which, np.concatenate(sizes)).astype(np.uint64) << np.uint64(32) | np.concatenate(successors)
-        grams, gram = np.unique(keys[counts > 0], return_inverse=True)
+        grams, gram = distinct(keys[counts > 0])
         seen = np.bincount(gram, counts[counts > 0], len(grams))
-        owner, successor = (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        frequent = seen >= hot_count
-        hot = _below(known[owner[frequent]], successor[frequent].astype(np.uint64)).astype(np.int64).tolist()
-        level = TrieLevel(known, owner, successor, quantise(seen / max(1, total)))
+        level = TrieLevel(known, (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32), quantise(seen / max(1, total)))
         answers = [_pack(level.lookup(c, n, s), np.uint16) for c, n, s in zip(contexts, sizes, successors)]
-        return pd.DataFrame({"shard": asked["shard"], "block": asked["block"], "codes": answers, "hot": [hot if i == 0 else [] for i in range(len(answers))]})
+        return pd.DataFrame({"level": asked["level"], "shard": asked["shard"], "block": asked["block"], "codes": answers})
     return run
 
 
-def _score(shards: int, hot: np.ndarray, hot_pairs: np.ndarray, distinct: int, total: int, once: int, twice: int, prior: float) -> dict:
+def _score(shards: int, hot: np.ndarray, vocabulary: int, total: int, once: int, twice: int, prior: float) -> dict:
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
-    def answers(row: dict, name: str, field: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.zeros(0, kind), *(_unpack(a[field], kind) for a in sorted(row[name] or [], key=lambda a: a["shard"]))])
+    def joined(answers: list[dict], field: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.zeros(0, kind), *(_unpack(a[field], kind) for a in sorted(answers, key=lambda a: a["shard"]))])
 
     def run(row: dict) -> dict:
         block = _Block(row["path"])
         order, _ = block.by_shard(shards)
         count = np.empty(len(order))
-        count[order] = answers(row, "word_answers", "counts", np.uint64)
-        single = np.where(count > 0, count - discount, discount * distinct) / total if total else np.ones(len(count))
-        pairs = block.pairs(shards, hot)
-        seen = np.rint(probability(answers(row, "pair_answers", "codes", np.uint16)) * total)
+        count[order] = joined(row["words"], "counts", np.uint64)
+        single = np.where(count > 0, count - discount, discount * vocabulary) / total if total else np.ones(len(count))
+        pairs, triples = block.grams(shards, hot)
+        seen, found = (np.rint(probability(joined([a for a in row["grams"] if a["level"] == level], "codes", np.uint16)) * total) for level in (0, 1))
         above = count[pairs.owner]
         chance = (seen[pairs.which] + prior * single[block.tokens]) / (above[pairs.which] + prior)
-        triples = block.triples(pairs, shards, hot_pairs)
-        if len(triples.which):
-            found = np.rint(probability(answers(row, "triple_answers", "codes", np.uint16)) * total)
-            chance[block.inner] = (found[triples.which] + prior * np.minimum(chance[block.inner], 1)) / (seen[triples.owner][triples.which] + prior)
+        chance[block.inner] = (found[triples.which] + prior * np.minimum(chance[block.inner], 1)) / (seen[triples.owner][triples.which] + prior)
         begin = np.cumsum(block.lengths) - block.lengths
-        base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+        base = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
         return {"doc_id": block.ids, "held_out": block.held, "n_tokens": block.lengths,
                 "n_known": np.add.reduceat((count > 0).astype(np.int64)[block.tokens], begin), "train_tokens": np.full(len(begin), total),
                 "base_score": np.add.reduceat(base[block.tokens], begin), "score": np.add.reduceat(np.log10(np.minimum(chance, 1)), begin)}
@@ -284,14 +272,10 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         _count_words(max(2, (tokens or 0) / HOT_SHARE)),
         "shard int, block long, counts binary, figures array<long>, hot array<long>").checkpoint())
     figures = words.agg(*[F.sum(F.col("figures")[i]) for i in range(4)]).first()
-    distinct, total, once, twice = (int(x or 0) for x in figures)
-    frequent = lambda answers: np.array([r[0] & 2**64 - 1 for r in answers.select(F.explode("hot")).collect()], np.uint64)
-    hot = frequent(words)
-    answer = _answer(total, max(2, total / HOT_SHARE))
-    pairs = blocks.mapInArrow(**_ask_pairs(shards, hot)).groupBy("shard").applyInPandas(answer, ANSWER).checkpoint()
-    hot_pairs = frequent(pairs)
-    triples = blocks.mapInArrow(**_ask_triples(shards, hot, hot_pairs)).groupBy("shard").applyInPandas(answer, ANSWER)
-    of = lambda answers, field, name: answers.groupBy("block").agg(F.collect_list(F.struct("shard", field)).alias(name))
-    return (blocks.join(of(words, "counts", "word_answers"), "block").join(of(pairs, "codes", "pair_answers"), "block")
-            .join(of(triples, "codes", "triple_answers"), "block", "left")
-            .mapInArrow(**_score(shards, hot, hot_pairs, distinct, total, once, twice, prior)))
+    vocabulary, total, once, twice = (int(x or 0) for x in figures)
+    hot = np.array([r[0] & 2**64 - 1 for r in words.select(F.explode("hot")).collect()], np.uint64)
+    grams = (blocks.mapInArrow(**_ask_grams(shards, hot)).groupBy("level", "shard")
+             .applyInPandas(_answer_grams(total), "level int, shard int, block long, codes binary"))
+    return (blocks.join(words.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("words")), "block")
+            .join(grams.groupBy("block").agg(F.collect_list(F.struct("level", "shard", "codes")).alias("grams")), "block")
+            .mapInArrow(**_score(shards, hot, vocabulary, total, once, twice, prior)))
