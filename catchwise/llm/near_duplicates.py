@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from catchwise.llm.arrays import Texts, mix, slices, windows
 from catchwise.llm.blocks import pair_blocks
 from catchwise.operators.components import connected_components
+from catchwise.operators.lookup import lookup
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
 MATCHES = 25
 PERCENT = 75
 BLOCK = 2048
+#: Bits cut from a coordinate's 64.  With 32 left, unrelated texts share values by chance once there are millions.
+SHORTEN = np.uint64(0)
 
 _SEEDS = np.random.Generator(np.random.PCG64(48)).integers(0, 2**64, COORDINATES, np.uint64) | np.uint64(1)
 
@@ -61,9 +64,9 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The least value of each coordinate's hash over each set; all sets must have members."""
-    out = np.empty((len(bounds) - 1, COORDINATES), np.uint32)
+    out = np.empty((len(bounds) - 1, COORDINATES), np.uint64)
     for k, seed in enumerate(_SEEDS):
-        out[:, k] = np.minimum.reduceat((shingles * seed ^ (shingles >> np.uint64(31))) * seed >> np.uint64(32), bounds[:-1])
+        out[:, k] = np.minimum.reduceat((shingles * seed ^ (shingles >> np.uint64(31))) * seed >> SHORTEN, bounds[:-1])
     return out
 
 
@@ -106,8 +109,7 @@ def block_links(signature: np.ndarray, sets: list[np.ndarray], chunk: np.ndarray
     """
     n = len(sets)
     across = chunk.min() != chunk.max()
-    coordinate = np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)
-    keyed = signature.astype(np.uint64) | coordinate
+    keyed = mix(signature + np.arange(COORDINATES, dtype=np.uint64))
     distinct, begin, lists = _postings(keyed.ravel(), np.repeat(np.arange(n), COORDINATES))
     places = np.searchsorted(distinct, keyed)
     waiting, links = np.ones(n, bool), []
@@ -128,7 +130,7 @@ def block_links(signature: np.ndarray, sets: list[np.ndarray], chunk: np.ndarray
 
 
 def _confirm(block: pd.DataFrame) -> pd.DataFrame:
-    signature = np.stack([np.frombuffer(x, np.uint32) for x in block["signature"]])
+    signature = np.stack([np.frombuffer(x, np.uint64) for x in block["signature"]])
     sets = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
     links = np.array(block_links(signature, sets, block["chunk"].to_numpy()), np.int64).reshape(-1, 2)
     ids = block["doc_id"].to_numpy()
@@ -138,7 +140,7 @@ def _confirm(block: pd.DataFrame) -> pd.DataFrame:
 def families(classes: DataFrame) -> DataFrame:
     """(doc_id, family) of the classes whose rarest coordinate-value pairs meet."""
     values = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES - 1)),
-                         lambda k: F.xxhash64(k, F.substring("signature", k * 4 + 1, F.lit(4))))
+                         lambda k: F.xxhash64(k, F.substring("signature", k * 8 + 1, F.lit(8))))
     posts = classes.select("doc_id", F.explode(values).alias("pair"))
     shared = posts.groupBy("pair").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
     prefix = COORDINATES - MATCHES + 1
@@ -163,11 +165,13 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     family = families(classes).join(classes.select("doc_id", "signature"), "doc_id").checkpoint()
     sets = (slim.join(family.select("doc_id"), "doc_id", "left_semi")
             .mapInArrow(_with_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
-    blocks = pair_blocks(family.join(sets, "doc_id"), "family", "doc_id", BLOCK // 2)
+    blocks = pair_blocks(family.join(sets, "doc_id"), "family", "doc_id", BLOCK // 2, "shingles")
     links = blocks.groupBy("family", "first", "second").applyInPandas(_confirm, "left long, right long")
     linked = connected_components(links, "left", "right")
-    groups = (classes.select("set_key", "n_shingles", F.col("doc_id").alias("node")).join(linked, "node", "left")
-              .select("set_key", "n_shingles", F.coalesce("component", "node").alias("component_id")))
-    return (signed.drop("signature").join(groups, ["set_key", "n_shingles"], "left")
+    key = F.struct("set_key", "n_shingles").alias("set")
+    groups = (classes.select(key, F.col("doc_id").alias("node")).join(linked, "node", "left")
+              .select("set", F.coalesce("component", "node").alias("component_id")))
+    # A text may have very many copies, all with the same set.
+    return (lookup(signed.select("doc_id", "n_shingles", key), groups, "set")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -15,6 +15,7 @@ import tokenizers
 
 from catchwise.llm import (licence_scan, near_duplicates, ngram_model, piece_encoding, quality_rules, sequence_packing, sharding,
                            toxicity)
+from catchwise.llm.blocks import pair_blocks
 from catchwise.llm.elias_fano import EliasFano, probability, quantise
 from tests.llm.conftest import ODD
 
@@ -105,6 +106,21 @@ def test_near_duplicates_match_all_pairs(documents, odd):
     assert near_duplicates.near_duplicate_groups(odd).count() == len(ODD) + 3
 
 
+def test_unrelated_texts_share_no_signature_value(monkeypatch):
+    shingles = np.random.Generator(np.random.PCG64(8)).integers(0, 2**64, 400_000, np.uint64)
+    shared = lambda: sum(len(column) - len(np.unique(column)) for column in near_duplicates.signatures(shingles, np.arange(0, 400_001, 100)).T)
+    assert shared() == 0
+    # With values as short for 4,000 texts as 32 bits are for a billion, chance ties them together.
+    monkeypatch.setattr(near_duplicates, "SHORTEN", np.uint64(50))
+    assert shared() > 4000
+
+
+def test_long_texts_get_smaller_blocks(spark):
+    members = spark.createDataFrame([(1, i, b"x" * 100) for i in range(50)], "family int, doc_id int, shingles binary")
+    chunks = lambda *limits: pair_blocks(members, "family", "doc_id", 1000, *limits).select("chunk").distinct().count()
+    assert (chunks(), chunks("shingles"), chunks("shingles", 1000)) == (1, 1, 5)
+
+
 def test_links_across_chunks_are_found(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     words = prose(random.Random(3), 300).split()

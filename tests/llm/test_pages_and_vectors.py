@@ -2,8 +2,10 @@
 
 import itertools
 import math
+import time
 
 import numpy as np
+import pytest
 
 from catchwise.llm import main_text, vector_duplicates
 
@@ -25,6 +27,35 @@ def test_article_without_boilerplate(documents, spark):
     assert main_text.extract_pages(pages.limit(0)).count() == 0
 
 
+PARAGRAPH = "<p>" + "This is a long paragraph of the article with enough words to be one. " * 6 + "</p>"
+ARTICLE = "<h1>The headline</h1>" + PARAGRAPH * 3
+MENU = "<nav><a href=x>Home</a><a href=y>News</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>A title</title><meta charset=utf-8><body>{MENU}{ARTICLE}",
+    f"<body><form action=x><input name=q>{MENU}<div>{ARTICLE}</div><label>Name</label><button>Go</button></form>",
+    f"<body><button>Menu<div>{ARTICLE}</div>",
+    f"<body><noscript>{ARTICLE}",
+    f"<body class='has-sidebar'>{MENU}<article>{ARTICLE}</article>",
+    f"<body class='sidebar'><div>{ARTICLE}</div>",
+    f"<body><div class='post comments-open'>{ARTICLE}</div><div class=comments><p>I agree with all of it.</p></div>",
+    f"<body><form>Search our site <input></form><div title=it's>{ARTICLE}</div><footer>All rights</footer>",
+], ids=["open head", "form around the page", "open button", "open noscript", "class of body", "class of body alone", "open comments", "search form"])
+def test_unusual_pages_give_their_article(page):
+    # Made-up pages.
+    text = PARAGRAPH[3:-4].strip()
+    assert main_text.extract(page) == "\n".join(["The headline", text, text, text])
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<a x=\"" * 150_000, "<a <a x='>' " * 90_000, "<noscript>" * 100_000, "<div>" * 60_000 + "</p>" * 60_000,
+                                  f"<ul>{'<li><a href=x>menu</a></li>' * 20_000}</ul>{PARAGRAPH * 2000}"])
+def test_long_pages_take_seconds(page):
+    begin = time.process_time()
+    main_text.extract(page)
+    assert time.process_time() - begin < 10
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(3)
     for _ in range(200):
