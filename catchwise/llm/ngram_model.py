@@ -15,7 +15,7 @@ the probability is (count(u v w) + PRIOR * p(w after v)) / (count(u v) + PRIOR),
 never seen leave it to the shorter one.
 
 A word that is more than one in 4,096 tokens has its successors spread over all shards, and so has a pair of
-such words.
+such words.  Successors are told apart by 32 bits below a word and by 24 below a pair.
 Null and empty texts are an end token alone.  With nothing to learn from every probability is 1.
 """
 
@@ -46,10 +46,10 @@ HOT_SHARE = 4096
 END = np.uint64(1)
 
 
-def _pack(values: np.ndarray, kind: type) -> bytes:
+def _pack(values: np.ndarray, kind: type, effort: int = 1) -> bytes:
     """Values byte plane by byte plane, compressed."""
     planes = np.ascontiguousarray(values.astype(kind)).view(np.uint8).reshape(len(values), -1).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=effort).compress(planes.tobytes())
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
@@ -76,7 +76,7 @@ def _write_blocks(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             parts = {"ids": np.array([i or 0 for i in ids], np.int64), "known": known, "lengths": np.concatenate(lengths).astype(np.uint32)}
             packed = io.BytesIO()
             np.savez(packed, **{k: np.frombuffer(_pack(v, v.dtype), np.uint8) for k, v in parts.items()},
-                     words=np.frombuffer(_pack(words[common], np.uint64), np.uint8), tokens=np.frombuffer(_pack(rank[codes], np.uint32), np.uint8))
+                     words=np.frombuffer(_pack(words[common], np.uint64), np.uint8), tokens=np.frombuffer(_pack(rank[codes], np.uint32, 5), np.uint8))
             path = f"{folder}/{uuid.uuid4().hex}"
             system, place = opened(path)
             with system.open_output_stream(place) as file:
@@ -101,10 +101,10 @@ class _Grams:
     """Distinct successors by shard, context and successor, with training counts and the place of each token's."""
 
     def __init__(self, contexts: np.ndarray, context_of: np.ndarray, words: np.ndarray, tokens: np.ndarray, training: np.ndarray,
-                 shards: int, frequent: np.ndarray):
+                 shards: int, frequent: np.ndarray, bits: int):
         keys, which = distinct(context_of * len(words) + tokens)
         self.owner, self.word = np.divmod(keys, len(words))
-        self.successor = (mix(words) >> np.uint64(32))[self.word]
+        self.successor = (mix(words) >> np.uint64(64 - bits))[self.word]
         self.context = contexts[self.owner]
         _, rank = distinct(contexts)
         order = np.argsort(rank[self.owner].astype(np.uint64) << np.uint64(32) | self.successor)
@@ -161,9 +161,9 @@ class _Block:
         before = np.roll(self.tokens, 1)
         before[~self.inner] = np.flatnonzero(self.words == END)[0]
         hot = np.isin(self.words, hot)
-        pairs = _Grams(self.words >> np.uint64(16), before, self.words, self.tokens, self.training, shards, hot)
+        pairs = _Grams(self.words >> np.uint64(16), before, self.words, self.tokens, self.training, shards, hot, 32)
         return pairs, _Grams(_below(pairs.context, pairs.successor), np.roll(pairs.which, 1)[self.inner], self.words, self.tokens[self.inner],
-                             self.training[self.inner], shards, hot[pairs.owner] & hot[pairs.word])
+                             self.training[self.inner], shards, hot[pairs.owner] & hot[pairs.word], 24)
 
 
 def _rows(run: Callable[[dict], Iterator[dict] | dict], schema: str) -> dict:
@@ -224,10 +224,14 @@ def _answer_grams(total: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         counts = np.concatenate([_unpack(c, np.uint32) for c in asked["counts"]])
         known, which = distinct(np.concatenate(contexts))
         keys = np.repeat(which, np.concatenate(sizes)).astype(np.uint64) << np.uint64(32) | np.concatenate(successors)
-        grams, gram = distinct(keys[counts > 0])
-        seen = np.bincount(gram, counts[counts > 0], len(grams))
-        level = TrieLevel(known, (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32), quantise(seen / max(1, total)))
-        answers = [_pack(level.lookup(c, n, s), np.uint16) for c, n, s in zip(contexts, sizes, successors)]
+        grams, gram = distinct(keys)
+        seen = np.bincount(gram, counts, len(grams))
+        owner, successor = (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        trained = seen > 0
+        level = TrieLevel(known, owner[trained], successor[trained], quantise(seen[trained] / max(1, total)))
+        # Blocks ask for much the same, so each successor is looked up once for all of them.
+        codes = level.lookup(known, np.bincount(owner, minlength=len(known)), successor)[gram]
+        answers = [_pack(part, np.uint16) for part in np.split(codes, np.cumsum([len(s) for s in successors])[:-1])]
         return pd.DataFrame({"level": asked["level"], "shard": asked["shard"], "block": asked["block"], "codes": answers})
     return run
 
