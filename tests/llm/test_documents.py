@@ -17,6 +17,7 @@ from catchwise.llm import (licence_scan, near_duplicates, ngram_model, piece_enc
                            toxicity)
 from catchwise.llm.blocks import pair_blocks
 from catchwise.llm.elias_fano import EliasFano, probability, quantise
+from catchwise.llm.licence_texts import TEXTS
 from tests.llm.conftest import ODD
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -246,5 +247,26 @@ def test_licence_places(documents, odd):
         at = [a for p in licence_scan.NOTICES.values() for a in range(len(words)) if words[a:a + len(p.split())] == p.split()]
         assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (len(words), len(at), min(at, default=None), max(at, default=None))
     n = len(ODD)
-    assert [got[i].labels for i in range(n, n + 5)] == ["cc-by,reserved", "mit-notice", "mit", "", "cc-by"]
+    assert [got[i].labels for i in range(n, n + 5)] == ["cc-by,reserved", "mit", "mit", "", "cc-by"]
     assert licence_scan.scan_licences(odd).count() == n + 3
+
+
+def test_licences_are_found_in_part_and_with_changed_words(documents):
+    rng = random.Random(8)
+    texts, labels = [], []
+    for label, keys, text in TEXTS:
+        words = re.findall("[a-z0-9]+", text.lower())
+        kept = {j for key in keys for i in range(len(words)) if words[i:i + len(key.split())] == key.split() for j in range(i, i + len(key.split()))}
+        changed, places = list(words), rng.sample(sorted({*range(len(words))} - kept), 4)
+        for i in places:
+            changed[i] = "changed"
+        changed.insert(places[0], "inserted")
+        around = prose(rng, 300)
+        texts += [text, f"{around} {' '.join(changed)} {around}", f"{around} {' '.join(words[:36])}"]
+        labels += [label] * 3
+    texts += ["Licensed under the MIT License", "// SPDX-License-Identifier: BSL-1.0", "the authors released a person obtaining the software " * 500,
+              " ".join(text for _, _, text in TEXTS) * 3]
+    labels += ["mit", "bsl", "", ",".join(sorted({*(label for label, _, _ in TEXTS), "gpl"}))]
+    got = {r.doc_id: r for r in licence_scan.scan_licences(documents(texts)).collect()}
+    assert [set(got[i].labels.split(",")) - {"gpl"} for i in range(len(texts))] == [set(label.split(",")) - {"gpl"} for label in labels]
+    assert all(0 <= r.score <= 1 for r in got.values()) and got[0].score == 1
