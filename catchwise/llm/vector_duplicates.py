@@ -3,12 +3,14 @@
 A rotation learnt from a bounded sample turns each vector into a balanced binary code whose bits
 flip in proportion to the angle between two vectors.  The code is cut into substrings, and each is
 the key of a table: near vectors agree in at least one substring unless every one has a flipped bit.
-Vectors that meet in a table are compared with the original values in double precision.  A pair
-that meets in several tables counts in the first one only.  Each comparison passes on its links as
-stars around the least vector that they reach, which join the same vectors as the links themselves.
-
-Equal vectors are one class throughout.  Null and zero vectors, and those with null or non-finite
-components or another length than the rest, link with nothing.
+Only codes travel to the tables.  Where the codes of two vectors that meet differ in few bits, the
+original values are fetched and compared in double precision.  A pair that meets in several tables
+counts in the first one only.  Each comparison passes on its links as stars around the least vector
+that they reach, which join the same vectors as the links themselves.
+
+Equal vectors are one class throughout.  Vectors of each length have a rotation and tables of their
+own and link with their like only.  Null and zero vectors, and those with null or non-finite
+components, link with nothing.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from catchwise.llm.blocks import pair_blocks
 from catchwise.operators.components import connected_components
 
 COSINE = 0.9
+#: About how many vectors of each length a rotation is learnt from.
 SAMPLE = 10_000
 BLOCK = 2048
 #: Vectors that share a key by chance, on average, and the fewest bits of a key.
 BUCKET = 256
 LEAST_BITS = 8
 RECALL = 0.98
+#: Codes may differ in as many bits as those of a pair at the threshold, and this many standard deviations more.
+SPREADS = 3.5
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -57,9 +62,29 @@ def tables(bits: int, vectors: int, cosine: float = COSINE) -> list[np.ndarray]:
     return keys[:wanted]
 
 
-def _keys(vectors: np.ndarray, rotation: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
-    code = (vectors @ rotation >= 0).astype(np.int64)
-    return np.stack([code[:, p] @ (1 << np.arange(len(p), dtype=np.int64)) for p in parts], 1)
+def most_bits(bits: int, cosine: float = COSINE) -> float:
+    """In how many bits the codes of near vectors may differ."""
+    flip = np.arccos(cosine) / np.pi
+    return bits * flip + SPREADS * np.sqrt(bits * flip * (1 - flip))
+
+
+def _keys(code: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
+    return np.stack([code[:, p].astype(np.int64) @ (1 << np.arange(len(p), dtype=np.int64)) for p in parts], 1)
+
+
+def _unit(vectors: pd.Series) -> np.ndarray:
+    x = np.stack(vectors)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _pairs(near: np.ndarray, chunk: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Near pairs that this block has to compare and that did not meet in an earlier table, by whose `keys`."""
+    np.fill_diagonal(near, False)
+    if chunk.min() != chunk.max():
+        near &= chunk[:, None] != chunk
+    for earlier in keys.T:
+        near &= earlier[:, None] != earlier
+    return np.nonzero(near)
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -82,45 +107,49 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
         & F.exists("vector", lambda x: x != 0)
     classes = (rows.where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()).groupBy("vector")
                .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint())
-    lengths = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    dimensions, number = lengths["n"], lengths["count"]
-    same = classes.where(F.size("vector") == dimensions)
+    lengths = {r["n"]: r["count"] for r in classes.groupBy(F.size("vector").alias("n")).count().where("count > 1").collect()}
+    same = classes.withColumn("n", F.size("vector")).where(F.col("n").isin(list(lengths)))
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(sample.sort_values("id")["vector"])
-        return pd.DataFrame({"rotation": [learn_rotation(x / np.linalg.norm(x, axis=1, keepdims=True)).tobytes()]})
+        rotation = learn_rotation(_unit(sample.sort_values("id")["vector"]))
+        return pd.DataFrame({"n": sample["n"].iloc[:1], "rotation": [rotation.tobytes()]})
 
-    fitted = (same.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).groupBy(F.lit(0).alias("one"))
-              .applyInPandas(fit, "rotation binary").first()["rotation"])
-    rotation, parts = np.frombuffer(fitted).reshape(dimensions, dimensions), tables(dimensions, number, cosine)
+    share = F.coalesce(*[F.when(F.col("n") == n, F.lit(SAMPLE / count)) for n, count in lengths.items()], F.lit(0.0))
+    fitted = same.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).groupBy("n").applyInPandas(fit, "n int, rotation binary").collect()
+    rotations = {r["n"]: np.frombuffer(r["rotation"]).reshape(r["n"], r["n"]) for r in fitted}
+    parts = {n: tables(n, lengths[n], cosine) for n in sorted(rotations)}
+    numbered = [(n, t) for n in parts for t in range(len(parts[n]))]
 
     def post(frames):
         for frame in frames:
-            x = np.stack(frame["vector"])
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            keys = _keys(x, rotation, parts)
-            for t in range(len(parts)):
-                yield pd.DataFrame({"id": frame["id"], "copies": frame["copies"], "key": t << 48 | keys[:, t], "unit": [v.tobytes() for v in x]})
+            for n, group in frame.groupby("n"):
+                code = _unit(group["vector"]) @ rotations[n] >= 0
+                keys, packed = _keys(code, parts[n]), [c.tobytes() for c in np.packbits(code, axis=1)]
+                for t in range(len(parts[n])):
+                    yield pd.DataFrame({"id": group["id"], "key": numbered.index((n, t)) << 48 | keys[:, t], "code": packed})
+
+    def earlier_keys(block: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+        n, t = numbered[int(block["key"].iloc[0]) >> 48]
+        code = np.unpackbits(np.stack([np.frombuffer(c, np.uint8) for c in block["code"]]), axis=1, count=n)
+        return n, code, _keys(code, parts[n][:t]) if t else np.empty((len(code), 0), np.int64)
+
+    def alike(block: pd.DataFrame) -> pd.DataFrame:
+        n, code, keys = earlier_keys(block)
+        signs = code * np.float32(2) - 1
+        a, _ = _pairs(signs @ signs.T >= n - 2 * most_bits(n, cosine), block["chunk"].to_numpy(), keys)
+        return block.iloc[np.unique(a)]
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
-        x = np.stack([np.frombuffer(u) for u in block["unit"]])
+        x, (_, _, keys) = _unit(block["vector"]), earlier_keys(block)
         ids, copies, chunk = (block[c].to_numpy() for c in ("id", "copies", "chunk"))
-        keys, t = _keys(x, rotation, parts), int(block["key"].iloc[0]) >> 48
-        near = x @ x.T >= cosine
-        np.fill_diagonal(near, False)
-        if chunk.min() != chunk.max():
-            near &= chunk[:, None] != chunk
-        a, b = np.nonzero(near)
-        new = ~(keys[a, :t] == keys[b, :t]).any(1)
-        a, b = a[new], b[new]
+        a, b = _pairs(x @ x.T >= cosine, chunk, keys)
         links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
         return pd.DataFrame({"id": ids, "links": links, "near": ids[_roots(len(ids), a, b)]})[links > 0]
 
-    posts = same.mapInPandas(post, "id long, copies long, key long, unit binary")
-    found = (pair_blocks(posts, "key", "id", BLOCK // 2).groupBy("key", "first", "second")
+    blocks = pair_blocks(same.select("id", "n", "vector").mapInPandas(post, "id long, key long, code binary"), "key", "id", BLOCK // 2)
+    candidates = blocks.groupBy("key", "first", "second").applyInPandas(alike, blocks.schema)
+    found = (candidates.join(classes, "id").groupBy("key", "first", "second")
              .applyInPandas(compare, "id long, links long, near long").checkpoint())
     linked = connected_components(found, "id", "near").withColumnRenamed("node", "id")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -89,6 +89,15 @@ def test_vector_links_match_all_pairs(documents, spark, monkeypatch):
     assert vector_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_link_within_their_length(documents, spark):
+    rng = np.random.default_rng(6)
+    vectors = [(c + rng.normal(0, 0.02, n)).tolist() for n in (32, 20, 3) for c in rng.normal(size=(10, n)) for _ in range(2)]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert all(got[i].n_links == 1 and got[i].component_id == i // 2 * 2 for i in range(40))
+    assert all(got[i].component_id >= 40 and got[i].n_links >= 1 for i in range(40, 60))
+
+
 def test_chains_of_near_vectors_stay_whole(documents, spark, monkeypatch):
     rng = np.random.default_rng(5)
     chains, length, turn = 40, 5, np.arange(5) * math.radians(22)
