@@ -8,8 +8,8 @@ expanded to the grid cells it touches and each address gets its one cell, so
 the test becomes an equi-join on the cell followed by the exact box condition.
 Each (address, store) pair meets in exactly one cell, so nothing is counted twice.
 
-Join strategy: the store side (cells of every box) is counted first.  Below
-`broadcast_max_cells` it is broadcast and the address side is never
+Join strategy: the store side (cells of every box) is measured first.  Up to
+`broadcast_max_bytes` it is broadcast and the address side is never
 shuffled.  Above it, both sides are shuffled on (cell, salt): addresses get a
 deterministic salt from a hash of their row, and store cells are replicated
 once per salt value, so a dense cell holding a large share of all addresses
@@ -30,8 +30,8 @@ from catchwise.functions.geo import (EARTH_RADIUS_MILES, box_bounds, haversine_m
 # Store codes that are not physical stores: web shop, a non-store location and a channel code.
 EXCLUDED_STORE_IDS = ("99", "100", "2000")
 
-# Largest number of (store, cell) rows that is broadcast; about 40 bytes each.
-DEFAULT_BROADCAST_MAX_CELLS = 2_000_000
+# Largest size of all (store, cell) rows that is broadcast.
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 # Salt values per cell on the shuffle path.
 DEFAULT_SALT_BUCKETS = 16
 
@@ -106,9 +106,16 @@ def _cells(boxes: DataFrame, cell_deg: float) -> DataFrame:
             .withColumn("_bcx", F.explode(F.sequence(F.floor(F.col("west") / c), F.floor(F.col("east") / c)))))
 
 
+def _bytes_in_memory(df: DataFrame) -> int:
+    """Size of the rows in a broadcast hash table: 8 bytes a column, the texts, and about 48 a row besides."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = sum(texts, F.lit(48 + 8 * len(df.columns)))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
 def box_join(points: DataFrame, boxes: DataFrame, cell_deg: float, *,
              lat: str = "latitude", lon: str = "longitude",
-             broadcast_max_cells: int = DEFAULT_BROADCAST_MAX_CELLS,
+             broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
              salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """All (point, box) pairs with the point inside the box, edges included.
 
@@ -124,10 +131,9 @@ def box_join(points: DataFrame, boxes: DataFrame, cell_deg: float, *,
            .withColumn("_pcy", F.floor(F.col(lat) / c))
            .withColumn("_pcx", F.floor(F.col(lon) / c)))
     cells = _cells(boxes, cell_deg)
-    n_cells = cells.count()
     inside = in_box(lat, lon, "south", "north", "west", "east")
     same_cell = (F.col("_pcy") == F.col("_bcy")) & (F.col("_pcx") == F.col("_bcx"))
-    if n_cells <= broadcast_max_cells:
+    if _bytes_in_memory(cells) <= broadcast_max_bytes:
         joined = pts.join(F.broadcast(cells), same_cell & inside, "inner")
     else:
         s = int(salt_buckets)
@@ -245,10 +251,10 @@ def smallest_radius(acquired: DataFrame, active: DataFrame, target: int, start,
                     max_radius: int = 100) -> DataFrame:
     """Smallest whole-mile radius 1..max_radius whose box holds `target` rows, per eligible store.
 
-    Each pair gets the least whole radius whose box contains it: an analytic
-    estimate from the bound formulas, corrected by testing the neighbouring
-    radii with the exact box test.  A running sum over radii then finds the first
-    radius that reaches the target.
+    Each pair gets the least whole radius whose box contains it, by solving the
+    bound formulas for the radius.  Only where that lies within rounding of a whole
+    mile does the exact box test decide.  A running sum over radii then finds the
+    first radius that reaches the target.
     """
     el = eligible_stores(active)
     boxes = catchment_bounds(el, float(max_radius)).select("store_id", "store_latitude", "store_longitude",
@@ -258,15 +264,16 @@ def smallest_radius(acquired: DataFrame, active: DataFrame, target: int, start,
     dlat = F.radians(F.abs(F.col("latitude") - F.col("store_latitude")))
     dlon = F.radians(F.abs(F.col("longitude") - F.col("store_longitude")))
     r_lon = F.atan(F.tan(dlon) * F.cos(F.radians("store_latitude")))
-    est = F.greatest(F.lit(1), F.ceil(F.lit(EARTH_RADIUS_MILES) * F.greatest(dlat, r_lon)))
+    miles = F.lit(EARTH_RADIUS_MILES) * F.greatest(dlat, r_lon)
 
     def hit(k: Column) -> Column:
         b = box_bounds("store_latitude", "store_longitude", k.cast("double"))
         return in_box("latitude", "longitude", b["south"], b["north"], b["west"], b["east"])
 
-    k0 = F.col("_k0")
-    k = (F.when((k0 > 1) & hit(k0 - 1), k0 - 1).when(hit(k0), k0).when(hit(k0 + 1), k0 + 1))
-    per_k = (pairs.withColumn("_k0", est).withColumn("_k", k)
+    near = F.round("_miles")
+    k = (F.when(F.abs(F.col("_miles") - near) > 1e-6, F.ceil("_miles"))
+         .when((near > 0) & hit(near), near).otherwise(near + 1).cast("bigint"))
+    per_k = (pairs.withColumn("_miles", miles).withColumn("_k", k)
              .where(F.col("_k").isNotNull() & (F.col("_k") <= max_radius))
              .groupBy("store_id", "_k").agg(F.sum("_w").alias("_n")))
     w = Window.partitionBy("store_id").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)

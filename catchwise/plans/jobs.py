@@ -502,6 +502,7 @@ def acquisition_forecast(spark: SparkSession, base_dir: str, radius: float = RAD
 from catchwise.operators.repeat_model import repeat_purchase_scores as _repeat_scores
 from catchwise.operators.sites import new_store_sites as _new_sites
 from catchwise.plans import growth as G
+from catchwise.plans import shoppers as P
 
 OBSERVED_FROM = "2016-01-01"
 OBSERVED_UNTIL = "2023-01-01"
@@ -546,6 +547,34 @@ def cohort_spend_curve(spark: SparkSession, base_dir: str, observed_until=OBSERV
     return G.cohort_spend_curve(Tables(spark, base_dir).receipt_lines, observed_until)
 
 
+def closed_store_shoppers(spark: SparkSession, base_dir: str, start=OBSERVED_FROM, end=OBSERVED_UNTIL) -> DataFrame:
+    """Where the shoppers of each closed store bought next within a year."""
+    t = Tables(spark, base_dir)
+    shared_root(spark)
+    return P.closed_store_shoppers(t.receipt_lines, t.raw("stores"), start, end)
+
+
+def entry_products(spark: SparkSession, base_dir: str, observed_until=OBSERVED_UNTIL) -> DataFrame:
+    """How many customers each product won, and what they did in the next twelve months."""
+    shared_root(spark)
+    return P.entry_products(Tables(spark, base_dir).receipt_lines, observed_until)
+
+
+def shared_accounts(spark: SparkSession, base_dir: str, top_speed: float = 600.0) -> DataFrame:
+    """Customer ids seen at stores too far apart for the time between."""
+    t = Tables(spark, base_dir)
+    shared_root(spark)
+    return P.shared_accounts(t.receipt_lines, t.raw("stores"), top_speed)
+
+
+def store_pull(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New customers each store won against what its size and place explain."""
+    t = Tables(spark, base_dir)
+    shared_root(spark)
+    return P.store_pull(t.receipt_lines, t.customer_locations, _active(t))
+
+
+
 # ---------------------------------------------------------------- ingest, snapshots, dashboard
 
 from catchwise.operators import households as H

@@ -8,12 +8,14 @@ market or month holding a large share of all stores never lands in one window ta
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwise.functions.channels import selling_channel
 from catchwise.functions.columns import as_date, is_present, trimmed, ts_literal
-from catchwise.functions.geo import haversine_miles
+from catchwise.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from catchwise.functions.markets import Market
 from catchwise.operators import catchment as C
 from catchwise.operators.first_purchase import first_purchase
@@ -246,33 +248,53 @@ def _round_the_globe(boxes: DataFrame) -> DataFrame:
             .withColumns({"west": F.col("west") + F.col("_turn"), "east": F.col("east") + F.col("_turn")}).drop("_turn"))
 
 
-def nearest_store(acquired: DataFrame, active: DataFrame, search_radii=(25.0, 100.0, 400.0, 1600.0)) -> DataFrame:
+def _far_candidates(places: DataFrame, stores: DataFrame) -> DataFrame:
+    """(place, store) pairs among which each place's nearest store is sure to be, for places far from all stores.
+
+    Places share the search of their cell of one degree.  A store can only be nearest to a place of the cell if
+    it lies within twice the cell's reach of the distance from the cell's centre to its nearest store.  There are
+    at most 64,800 cells, however many places.
+    """
+    middle = lambda c: F.floor(c) + 0.5
+    cells = places.select(middle("latitude").alias("_y"), middle("longitude").alias("_x")).distinct()
+    reach = 0.5 * math.sqrt(2) * math.radians(1) * EARTH_RADIUS_MILES
+    miles = haversine_miles("_y", "_x", "store_latitude", "store_longitude")
+    everywhere = stores.withColumns({"south": F.lit(-91.0), "north": F.lit(91.0), "west": F.lit(-181.0), "east": F.lit(181.0)})
+    pairs = C.box_join(cells, everywhere, 360.0, lat="_y", lon="_x").withColumn("_miles", miles)
+    least = pairs.groupBy("_y", "_x").agg(F.min("_miles").alias("_least"))
+    near = pairs.join(least, ["_y", "_x"]).where(F.col("_miles") <= F.col("_least") + 2 * reach + 0.001)
+    return (places.withColumns({"_y": middle("latitude"), "_x": middle("longitude")})
+            .join(near.select("_y", "_x", "store_id", "store_latitude", "store_longitude"), ["_y", "_x"]))
+
+
+def nearest_store(acquired: DataFrame, active: DataFrame, search_radii=(25.0, 100.0, 400.0)) -> DataFrame:
     """Each located acquired address's nearest eligible store by great-circle miles.
 
     The search runs over distinct places, not addresses, and widens ring by ring: candidates come
     from each circle's bounding box through the grid join, and a place is settled once any store
-    lies within the radius (a nearer store would be inside it too).  Only places without a store
-    within the last radius are compared with every store.  Each ring's result is checkpointed, so
-    the plan does not grow, and the search stops when no place is open.
+    lies within the radius (a nearer store would be inside it too).  Places without a store within
+    the last radius are searched for together, by cells of the map.  Each ring's result is
+    checkpointed, so the plan does not grow, and the search stops when no place is open.
     """
     el = C.eligible_stores(active)
     addresses = (acquired.where(is_present("latitude") & is_present("longitude"))
                  .select("customer_id", "address_id", "latitude", "longitude").distinct().checkpoint())
     place = ["latitude", "longitude"]
     remaining, settled = addresses.select(*place).distinct(), None
-    globe = (el.select("store_id", F.col("latitude").alias("store_latitude"), F.col("longitude").alias("store_longitude"))
-             .withColumns({"south": F.lit(-90.0), "north": F.lit(90.0), "west": F.lit(-180.0), "east": F.lit(180.0)}))
     for r in (*search_radii, None):
-        boxes = globe if r is None else _round_the_globe(C.circle_bounds(el, r).drop("radius_miles"))
-        near = C.box_join(remaining, boxes, 90.0 if r is None else C.cell_size_for(r)).select(
-            *place, "store_id", haversine_miles(*place, "store_latitude", "store_longitude").alias("distance_miles"))
+        if r is None:
+            near = _far_candidates(remaining, el.select("store_id", F.col("latitude").alias("store_latitude"), F.col("longitude").alias("store_longitude")))
+        else:
+            near = C.box_join(remaining, _round_the_globe(C.circle_bounds(el, r).drop("radius_miles")), C.cell_size_for(r))
+        near = near.select(*place, "store_id", haversine_miles(*place, "store_latitude", "store_longitude").alias("distance_miles"))
         if r is not None:
             near = near.where(F.col("distance_miles") <= r)
         best = near.groupBy(*place).agg(F.min(F.struct("distance_miles", "store_id")).alias("_best")).checkpoint()
         settled = best if settled is None else settled.unionByName(best)
-        remaining = remaining.join(best, place, "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
+        if r is not None:
+            remaining = remaining.join(best, place, "left_anti").checkpoint()
+            if remaining.isEmpty():
+                break
     return addresses.join(settled, place).select("customer_id", "address_id", *place, "_best.store_id", "_best.distance_miles")
 
 

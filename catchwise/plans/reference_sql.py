@@ -651,3 +651,39 @@ SELECT 'Store ' || b.store_id AS series, acq.year_month, acq.channel, count(*) A
 FROM acq JOIN b ON acq.latitude BETWEEN b.south AND b.north AND acq.longitude BETWEEN b.west AND b.east CROSS JOIN e
 WHERE acq.closed_at BETWEEN e.lo AND e.hi GROUP BY 1, 2, 3
 UNION ALL SELECT market, year_month, channel, num_customers FROM ({ALL_MARKET_SERIES_SQL})"""
+
+
+_UNIQUE_STORES = "SELECT * FROM stores WHERE store_id IN (SELECT store_id FROM stores GROUP BY 1 HAVING count(*) = 1)"
+
+CLOSED_STORE_SHOPPERS_SQL = f"""
+WITH s AS (SELECT store_id, closing_date AS c FROM ({_UNIQUE_STORES}) WHERE store_id NOT IN ('99', '100', '2000')
+           AND closing_date - INTERVAL 1 YEAR >= DATE '2016-01-01' AND closing_date + INTERVAL 1 YEAR <= DATE '2023-01-01'),
+p AS (SELECT DISTINCT customer_id, closed_at, trim(store_id) AS place FROM receipt_lines
+      WHERE customer_id IS NOT NULL AND closed_at IS NOT NULL AND trim(store_id) <> '' AND coalesce(amount, 0) >= 0),
+b AS (SELECT DISTINCT store_id, c, customer_id FROM s JOIN p ON place = store_id AND closed_at >= c - INTERVAL 1 YEAR AND closed_at < c),
+n AS (SELECT b.store_id, b.customer_id, place, row_number() OVER (PARTITION BY b.store_id, b.customer_id ORDER BY closed_at, place) AS k
+      FROM b LEFT JOIN p ON p.customer_id = b.customer_id AND place <> store_id AND closed_at >= c AND closed_at < c + INTERVAL 1 YEAR)
+SELECT store_id, coalesce(place, 'none') AS next_store, count(*) AS shoppers,
+       count(*) / sum(count(*)) OVER (PARTITION BY store_id) AS share
+FROM n WHERE k = 1 GROUP BY 1, 2"""
+
+ENTRY_PRODUCTS_SQL = f"""
+WITH f AS (SELECT customer_id, closed_at AS t FROM ({_FIRST}) WHERE closed_at + INTERVAL 12 MONTH <= TIMESTAMP '2023-01-01'),
+l AS (SELECT t, r.* FROM f JOIN (SELECT DISTINCT * FROM receipt_lines) r USING (customer_id) WHERE closed_at <= t + INTERVAL 12 MONTH),
+e AS (SELECT DISTINCT customer_id, regexp_replace(sku, '-[^-]*$', '') AS product FROM l
+      WHERE closed_at = t AND sku IS NOT NULL AND coalesce(amount, 0) >= 0),
+c AS (SELECT customer_id, coalesce(sum(CASE WHEN isnan(amount) THEN 0 ELSE amount END) FILTER (closed_at > t), 0) AS spend,
+             max((closed_at > t AND coalesce(amount, 0) >= 0)::INT) AS again FROM l GROUP BY 1)
+SELECT product, count(*) AS new_customers, avg(again) AS repeat_share, round(sum(spend), 2) / count(*) AS spend_per_customer
+FROM e JOIN c USING (customer_id) GROUP BY 1"""
+
+SHARED_ACCOUNTS_SQL = f"""
+WITH s AS (SELECT store_id, radians(latitude) AS y, radians(longitude) AS x FROM ({_UNIQUE_STORES})
+           WHERE store_id NOT IN ('99', '50', '200', '100', '2000') AND NOT isnan(latitude) AND NOT isnan(longitude)),
+v AS (SELECT DISTINCT customer_id, closed_at, store_id, y, x FROM (SELECT customer_id, closed_at, trim(store_id) AS store_id FROM receipt_lines)
+      JOIN s USING (store_id) WHERE customer_id IS NOT NULL AND closed_at >= TIMESTAMP '2000-01-01'),
+c AS (SELECT b.customer_id, min(b.closed_at) AS first_clash FROM v a JOIN v b ON a.customer_id = b.customer_id
+      AND b.closed_at >= a.closed_at AND b.closed_at < a.closed_at + INTERVAL 21 HOUR AND a.store_id <> b.store_id
+      WHERE 2 * 3958.7613 * asin(sqrt(sin((b.y - a.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((b.x - a.x) / 2) ** 2))
+            > 600 * (epoch_us(b.closed_at) - epoch_us(a.closed_at)) / 3.6e9 GROUP BY 1)
+SELECT customer_id, count(*) AS visits, count(DISTINCT store_id) AS stores, first_clash FROM v JOIN c USING (customer_id) GROUP BY 1, 4"""

@@ -101,7 +101,7 @@ def test_shuffle_path_equals_broadcast_path(spark):
     acq = _acq(spark, pts)
     boxes = C.store_boxes(active, 20).select("store_id", "south", "north", "west", "east")
     a = C.box_join(acq, boxes, C.cell_size_for(20))
-    b = C.box_join(acq, boxes, C.cell_size_for(20), broadcast_max_cells=0, salt_buckets=4)
+    b = C.box_join(acq, boxes, C.cell_size_for(20), broadcast_max_bytes=0, salt_buckets=4)
     key = ["customer_id", "store_id"]
     assert sorted(tuple(r) for r in a.select(*key).collect()) == sorted(tuple(r) for r in b.select(*key).collect())
     brute = sum(1 for lat, lon in pts for r in boxes.collect()
