@@ -6,9 +6,8 @@ product of two terms' vectors is what their meeting in one text adds, such as an
 mention of a group; a linear model cannot learn that.
 
 The machine is fitted on a bounded sample of the labelled documents (`max_examples`, by hash of the
-id).  It learns every term that is clearly more frequent in one class, be it among all examples or only
-among those that hold some other term, as both terms of a toxic pair may be harmless alone.  The machine
-then scores every text as a whole.  Null and empty texts have no terms and get the score of the bias alone.  With no
+id).  It learns every term that is clearly more frequent in one class (`CONTRAST`), however many they are,
+and how these terms act together.  It then scores every text as a whole.  Null and empty texts have no terms and get the score of the bias alone.  With no
 labelled example of either class every score is the neutral share of toxic examples, 0 if none.
 """
 
@@ -27,11 +26,8 @@ from catchwise.llm.arrays import Texts, mix, slices
 TERM_BITS = 20
 FACTORS = 8
 MAX_EXAMPLES = 10_000
-#: How many standard errors apart the classes must be for a term alone, and for one beside another term.
-#: The second is larger as there are many more pairs to be misled by.
-CONTRAST, PAIR_CONTRAST = 4, 6
-#: The least number of toxic examples that hold both terms of a pair.
-PAIR_EXAMPLES = 10
+#: How many standard errors apart the shares of toxic and clean examples with a term must be.
+CONTRAST = 4
 #: The least score of a text that counts as toxic.
 TOXIC_FROM = 0.5
 
@@ -53,44 +49,14 @@ def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owner), (np.concatenate(found) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def _contrast(with_toxic, with_clean, toxic, clean) -> np.ndarray:
-    """Standard errors between the shares `with_toxic` of `toxic` and `with_clean` of `clean` examples."""
-    n = toxic + clean
-    rate = (with_toxic + with_clean) / n
-    spread = np.sqrt(np.maximum(rate * (1 - rate), 1 / n) * (1 / toxic + 1 / clean))
-    return np.abs(with_toxic / toxic - with_clean / clean) / spread
-
-
-def telling_terms(examples: list[np.ndarray], toxic: np.ndarray, block: int = 1024) -> np.ndarray:
-    """Terms that tell the classes apart, alone or beside another term, in ascending order.
-
-    Pairs are counted for `block` x `block` terms at a time, which bounds the memory.
-    """
-    term, example = np.concatenate(examples), np.repeat(np.arange(len(examples)), [len(e) for e in examples])
-    held = toxic[example]
+def telling_terms(examples: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Terms that tell the classes apart, in ascending order."""
+    term, held = np.concatenate(examples), np.repeat(toxic, [len(e) for e in examples])
     with_toxic, with_clean = (np.bincount(term[m], minlength=1 << TERM_BITS) for m in (held, ~held))
-    alone = _contrast(with_toxic, with_clean, toxic.sum(), (~toxic).sum())
-    common = np.flatnonzero((with_toxic >= PAIR_EXAMPLES) & (with_clean > 0))
-    order = np.argsort(term, kind="stable")
-    starts = np.searchsorted(term[order], np.arange((1 << TERM_BITS) + 1))
-
-    def table(terms: np.ndarray) -> np.ndarray:
-        x = np.zeros((len(examples), len(terms)), np.float32)
-        for j, t in enumerate(terms):
-            x[example[order[starts[t]:starts[t + 1]]], j] = 1
-        return x
-
-    chosen = alone > CONTRAST
-    parts = [common[a:a + block] for a in range(0, len(common), block)]
-    for one in parts:
-        x = table(one)
-        for other in parts:
-            y = x if other is one else table(other)
-            both_toxic, both_clean = (x[m].T @ y[m] for m in (toxic, ~toxic))
-            beside = _contrast(both_toxic, both_clean, with_toxic[one][:, None], with_clean[one][:, None])
-            pair = (both_toxic >= PAIR_EXAMPLES) & (beside > np.maximum(PAIR_CONTRAST, 1.5 * alone[other]))
-            chosen[one[pair.any(1)]] = chosen[other[pair.any(0)]] = True
-    return np.flatnonzero(chosen)
+    n, n_toxic, n_clean = len(toxic), toxic.sum(), (~toxic).sum()
+    rate = (with_toxic + with_clean) / n
+    spread = np.sqrt(np.maximum(rate * (1 - rate), 1 / n) * (1 / n_toxic + 1 / n_clean))
+    return np.flatnonzero(np.abs(with_toxic / n_toxic - with_clean / n_clean) > CONTRAST * spread)
 
 
 def fit(examples: list[np.ndarray], labels: np.ndarray, rounds: int = 300) -> dict:

@@ -225,22 +225,11 @@ def test_toxic_pairs_and_stems_are_learnt(documents):
     assert np.mean([scores[i] == (i % 4 == 3) for i in range(0, 600, 5)]) > 0.97
 
 
-def test_terms_that_are_toxic_only_together_are_learnt(documents):
-    """Each of the two terms is as frequent in clean texts as in toxic ones (the texts are made up)."""
-    rng = random.Random(11)
-    endings = ["lout clan", "scum", "scum", "scum", "lout", "lout", "clan", "clan", "", "", "", ""]
-    docs = documents([f"{prose(rng, 40)} {endings[i % 12]}" for i in range(1800)])
-    labels = docs.selectExpr("doc_id", "cast(doc_id % 12 < 4 as int) as toxic").where("doc_id % 5 <> 0")
-    scores = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(docs, toxicity.train(docs, labels)).collect()}
-    assert all(scores[i] == (i % 12 < 4) for i in range(0, 1800, 5))
-
-
-def test_pair_counts_do_not_depend_on_the_block():
-    rng = np.random.default_rng(5)
-    toxic = rng.random(400) < 0.4
-    examples = [np.unique(np.append(rng.integers(0, 60, 20), [70, 71] if t and rng.random() < 0.3 else 70 + rng.integers(0, 2))) for t in toxic]
-    chosen = toxicity.telling_terms(examples, toxic)
-    assert {70, 71} <= set(chosen.tolist()) and all((toxicity.telling_terms(examples, toxic, b) == chosen).all() for b in (1, 7))
+def test_every_telling_term_is_learnt():
+    """As many terms as the made-up examples hold, each in every toxic one and in no clean one."""
+    toxic = np.arange(200) % 4 == 0
+    examples = [np.arange(3000) if t else np.arange(3000, 3010) for t in toxic]
+    assert (toxicity.telling_terms(examples, toxic) == np.arange(3010)).all()
 
 
 def test_pieces_match_the_library():
