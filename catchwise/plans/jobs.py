@@ -21,7 +21,7 @@ from catchwise.operators import cohort as K
 from catchwise.operators.first_purchase import first_purchase as _first_purchase
 from catchwise.plans import reports as R
 from catchwise.sources.first_purchases import add_first_purchases, upsert_first_purchases
-from catchwise.sources.session import shared_root
+from catchwise.sources.session import shared_root, ship_library
 from catchwise.sources.snapshots import files_key, publish, read_current
 from catchwise.sources.tables import Tables, table_path
 
@@ -571,6 +571,7 @@ def store_pull(spark: SparkSession, base_dir: str) -> DataFrame:
     """New customers each store won against what its size and place explain."""
     t = Tables(spark, base_dir)
     shared_root(spark)
+    ship_library(spark)
     return P.store_pull(t.receipt_lines, t.customer_locations, _active(t))
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwise.functions.columns import as_date, is_present, trimmed, ts_literal
-from catchwise.functions.geo import haversine_miles
+from catchwise.functions.geo import EARTH_RADIUS_MILES, haversine_miles, in_box
 from catchwise.operators import catchment as C
 from catchwise.operators.first_purchase import first_purchase, first_purchase_times
 from catchwise.operators.lookup import lookup
@@ -104,44 +109,109 @@ def shared_accounts(lines: DataFrame, stores: DataFrame, top_speed: float = 600.
     return found.join(seen, "customer_id").select("customer_id", "visits", "stores", "first_clash")
 
 
+def _reach(batch: pa.RecordBatch, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]]:
+    """Of some places at a time: their observations, log(1 + miles) to each store around, the floor space within reach, the stores."""
+    def point(rows: pa.StructArray) -> np.ndarray:
+        lat, lon = (np.radians(rows.field(c).to_numpy()) for c in ("latitude", "longitude"))
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    for places, stores in zip(batch["places"], batch["stores"]):
+        at, there = point(places.values), point(stores.values)
+        observed, size = places.values.field("observed").to_numpy(), stores.values.field("size").to_numpy()
+        few = max(1, 100_000 // len(size))
+        for i in range(0, len(observed), few):
+            chord = np.sqrt(sum((x[i:i + few, None] - y) ** 2 for x, y in zip(at, there)))
+            miles = 2 * EARTH_RADIUS_MILES * np.arcsin(np.minimum(chord / 2, 1))
+            # Rounding must not lose a store at the very edge that somebody chose.
+            yield observed[i:i + few], np.log1p(miles), np.where(miles <= radius + 1e-9, size, 0.0), stores.values
+
+
+def _log_distances(batches: Iterable[pa.RecordBatch], powers: list[float], radius: float) -> Iterator[pa.RecordBatch]:
+    """(power, mean, spread) for each power: expected log(1 + miles) of the stores chosen and its variance, summed over observations."""
+    means, spreads = np.zeros(len(powers)), np.zeros(len(powers))
+    for batch in batches:
+        for observed, far, size, _ in _reach(batch, radius):
+            for i, power in enumerate(powers):
+                weight = size * np.exp(-power * far)
+                total, once = weight.sum(axis=1), np.einsum("ij,ij->i", weight, far)
+                mean = once / total
+                means[i] += observed @ mean
+                spreads[i] += observed @ (np.einsum("ij,ij,ij->i", weight, far, far) / total - mean ** 2)
+    yield pa.RecordBatch.from_arrays([pa.array(powers), pa.array(means), pa.array(spreads)], ["power", "mean", "spread"])
+
+
+def _expected(batches: Iterable[pa.RecordBatch], power: float, radius: float) -> Iterator[pa.RecordBatch]:
+    """(store_id, expected) of the stores within reach of some places."""
+    for batch in batches:
+        for observed, far, size, stores in _reach(batch, radius):
+            weight = size * np.exp(-power * far)
+            reached = pa.array(size.any(axis=0))
+            expected = pa.array((observed / weight.sum(axis=1)) @ weight)
+            yield pa.RecordBatch.from_arrays([stores.field("store_id").filter(reached), expected.filter(reached)], ["store_id", "expected"])
+
+
+def _with_stores_around(places: DataFrame, boxes: DataFrame, square: float = 0.25, most: int = 8192) -> DataFrame:
+    """(places, stores): some thousand places of one map square at most, and all stores whose box any of them may be in."""
+    key = ["_y", "_x"]
+    places = places.select("*", F.floor(F.col("latitude") / square).alias("_y"), F.floor(F.col("longitude") / square).alias("_x"))
+    squares = places.groupBy(key).agg(F.count("*").alias("_places"))
+    centres = squares.select(*key, ((F.col("_y") + 0.5) * square).alias("latitude"), ((F.col("_x") + 0.5) * square).alias("longitude"))
+    wider = boxes.withColumns({c: F.col(c) + sign * square / 2 for c, sign in (("south", -1), ("north", 1), ("west", -1), ("east", 1))})
+    store = F.struct("store_id", "size", F.col("store_latitude").alias("latitude"), F.col("store_longitude").alias("longitude"))
+    stores = C.box_join(centres, wider, 1.0).groupBy(key).agg(F.collect_list(store).alias("stores"))
+    part = F.pmod(F.xxhash64("latitude", "longitude"), F.ceil(F.col("_places") / most))
+    return (places.join(squares, key).groupBy(*key, part.alias("_part"))
+            .agg(F.collect_list(F.struct("latitude", "longitude", "observed")).alias("places")).join(stores, key).select("places", "stores"))
+
+
 def store_pull(lines: DataFrame, locations: DataFrame, active: DataFrame, radius: float = 100.0, highest_power: float = 10.0) -> DataFrame:
     """(store_id, customers, expected, pull, distance_power): stores that win more than size and distance explain.
 
     A new customer is taken to choose among the stores within `radius` miles with a probability proportional to
-    floor space times (1 + miles)^-b.  The likelihood has a single peak in b, where its slope changes sign.  Each
-    pass over the data finds the slope at 33 values of b at once and narrows the search to the step that holds
-    the change, until b is known to 1e-7.  A store with no observation within reach gives no row.
+    floor space times (1 + miles)^-b.  The likelihood has a single peak in b, where its slope changes sign.  One
+    pass over the data finds the slope at six values of b, and Newton's method goes on from there.  A store with
+    no observation within reach gives no row.
+
+    Places are kept in blocks beside the stores around them.  Every pass computes the distances anew, as the pairs
+    of places and stores would take many times the room of the tables.
     """
     sized = C.eligible_stores(active).where("square_feet > 0")
-    boxes = C.circle_bounds(sized, radius).drop("radius_miles").join(sized.select("store_id", F.col("square_feet").cast("double").alias("_size")), "store_id")
+    boxes = C.circle_bounds(sized, radius).drop("radius_miles").join(sized.select("store_id", F.col("square_feet").cast("double").alias("size")), "store_id")
     place = ["latitude", "longitude"]
-    won = first_purchase(lines).where("closed_at is not null and store_id is not null").select("customer_id", F.col("store_id").alias("chosen"))
+    won = first_purchase(lines).where("closed_at is not null and store_id is not null").select("customer_id", "store_id")
     points = (locations.where(is_present("latitude") & is_present("longitude")).select("customer_id", *place).distinct()
-              .join(won, "customer_id").groupBy(*place, "chosen").agg(F.count("*").alias("n")))
+              .join(won, "customer_id").groupBy(*place, "store_id").agg(F.count("*").alias("n")))
     miles = haversine_miles(*place, "store_latitude", "store_longitude")
-    near = (C.box_join(points.select(*place).distinct(), boxes, C.cell_size_for(radius)).withColumn("_miles", miles)
-            .where(F.col("_miles") <= radius).select(*place, "store_id", "_size", F.log1p("_miles").alias("far")))
-    chosen = points.withColumnRenamed("chosen", "store_id")
-    pairs = near.join(chosen, [*place, "store_id"], "left").na.fill(0, ["n"])
-    everyone = pairs.groupBy(*place).agg(F.sum("n").alias("all")).where("all > 0")
-    pairs = pairs.join(everyone, place).checkpoint()
-    low, high, steps = 0.0, highest_power, 32
-    while high - low > 1e-7:
-        powers = [low + (high - low) * i / steps for i in range(steps + 1)]
-        weight = lambda b: F.col("_size") * F.exp(-b * F.col("far"))
-        sums = pairs.groupBy(*place).agg(F.first("all").alias("all"), F.sum(F.col("n") * F.col("far")).alias("went"),
-                                         *[(F.sum(weight(b) * F.col("far")) / F.sum(weight(b))).alias(f"m{i}") for i, b in enumerate(powers)])
-        slopes = sums.agg(*[F.sum(F.col("all") * F.col(f"m{i}") - F.col("went")) for i in range(steps + 1)]).first()
-        if slopes[0] is None or slopes[0] <= 1e-9:
-            high = low
-        elif slopes[steps] > 0:
-            low = high
-        else:
-            i = next(i for i, slope in enumerate(slopes) if slope <= 0)
-            low, high = powers[i - 1], powers[i]
-    power = (low + high) / 2
-    weight = F.col("_size") * F.exp(-power * F.col("far"))
-    total = pairs.groupBy(*place).agg(F.sum(weight).alias("_total"))
-    return (pairs.join(total, place).groupBy("store_id")
-            .agg(F.sum("n").alias("customers"), F.sum(F.col("all") * weight / F.col("_total")).alias("expected"))
+    chosen = (points.join(boxes, "store_id").where(in_box(*place, "south", "north", "west", "east") & (miles <= radius))
+              .select(*place, "store_id", "n", F.log1p(miles).alias("far")).checkpoint())
+    went, observations = chosen.agg(F.sum(F.col("n") * F.col("far")), F.sum("n")).first()
+    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    blocks = _with_stores_around(chosen.groupBy(*place).agg(F.sum("n").cast("double").alias("observed")), boxes).repartition(tasks).checkpoint()
+
+    def slopes(powers: list[float]) -> list[tuple[float, float, float]]:
+        """(b, slope of the log-likelihood, how fast the slope falls)."""
+        sums = (blocks.mapInArrow(partial(_log_distances, powers=powers, radius=radius), "power double, mean double, spread double")
+                .groupBy("power").agg(F.sum("mean").alias("mean"), F.sum("spread").alias("spread")))
+        return sorted((r["power"], r["mean"] - (went or 0.0), r["spread"]) for r in sums.collect())
+
+    known = slopes([highest_power * i / 5 for i in range(6)])
+    if known[0][1] <= max(1e-9, 1e-14 * (observations or 0)):
+        power = 0.0
+    elif known[-1][1] > 0:
+        power = highest_power
+    else:
+        i = next(i for i, (_, slope, _) in enumerate(known) if slope <= 0)
+        low, high, (power, slope, spread) = known[i - 1][0], known[i][0], known[i - 1]
+        step = 1.0
+        while abs(step) > 1e-5:  # the error left is about the square of the last step
+            following = power + slope / spread if spread > 0 else high
+            if not low <= following <= high or following == power and slope:
+                following = (low + high) / 2
+            step = following - power
+            [(power, slope, spread)] = slopes([following])
+            low, high = (power, high) if slope > 0 else (low, power)
+    expected = (blocks.mapInArrow(partial(_expected, power=power, radius=radius), "store_id string, expected double")
+                .groupBy("store_id").agg(F.sum("expected").alias("expected")))
+    customers = chosen.groupBy("store_id").agg(F.sum("n").alias("customers"))
+    return (expected.join(customers, "store_id", "left").na.fill(0, ["customers"])
             .select("store_id", "customers", "expected", (F.col("customers") / F.col("expected")).alias("pull"), F.lit(power).alias("distance_power")))

@@ -1,6 +1,7 @@
 """Store pull against a plain fit, and shared accounts and closed stores on made-up receipts."""
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +64,19 @@ def test_pull_equals_a_plain_fit(spark, sf):
     assert sum(r.customers for r in got) == pytest.approx(sum(r.expected for r in got))
 
 
+def test_pull_stores_no_pairs_of_places_and_stores(spark):
+    places, stores = 3000, 400
+    active = spark.range(stores).selectExpr("cast(id as string) as store_id", "30 + id / 1000 as latitude", "-95 - id / 1000 as longitude", "1000.0 + id as square_feet")
+    locations = spark.range(places).selectExpr("id as customer_id", "30 + id / 10000 as latitude", "-95.1D as longitude")
+    lines = _lines(spark, [(i, str(i % stores), "2020-01-01 10:00:00", 1.0) for i in range(places)])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = stored()
+    got = P.store_pull(lines, locations, active.withColumn("latitude", active.latitude.cast("double")).withColumn("longitude", active.longitude.cast("double"))).collect()
+    assert len(got) == stores and sum(r.expected for r in got) == pytest.approx(places)
+    assert stored() - before < 3 * places * stores
+
+
 def test_accounts_clash_at_once_over_midnight_and_between_neighbours(spark):
     stores = spark.createDataFrame([("1", 30.0, -95.0), ("2", 40.0, -80.0), ("3", 30.1, -95.0), ("4", None, -80.0), ("5", 1.0, 1.0), ("5", 2.0, 2.0)],
                                    "store_id string, latitude double, longitude double")
