@@ -66,11 +66,17 @@ def apply_batch(found: DataFrame, batch: int, root: str, outputs: tuple[str, ...
     known = reported(spark, folder)
     now = known.where(F.col("batch") == batch).distinct()
     before = earliest_per_customer(known.where(F.col("batch") < batch).join(now.select("customer_id"), "customer_id", "left_semi"))
-    for name in outputs:
-        if name != FIRST:
-            gone = _counts(before, name, catchment).withColumn("num_customers", -F.col("num_customers"))
-            (_counts(now, name, catchment).unionByName(gone).groupBy(*KEYS[name]).agg(F.sum("num_customers").alias("num_customers"))
-             .where("num_customers <> 0").withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(f"{root}/{name}"))
+    columns, counts = ("customer_id", "closed_at", "store_id"), [name for name in outputs if name != FIRST]
+    # Most customers of a batch have bought before and keep their first purchase; they change no count.
+    changes = (now.select(*columns, F.lit(1).alias("change")).unionByName(before.select(*columns, F.lit(-1).alias("change")))
+               .groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0"))
+    if counts:
+        changes.persist()
+    for name in counts:
+        gone = _counts(changes.where("change < 0"), name, catchment).withColumn("num_customers", -F.col("num_customers"))
+        (_counts(changes.where("change > 0"), name, catchment).unionByName(gone).groupBy(*KEYS[name]).agg(F.sum("num_customers").alias("num_customers"))
+         .where("num_customers <> 0").withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(f"{root}/{name}"))
+    changes.unpersist()
 
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame:

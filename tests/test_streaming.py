@@ -65,3 +65,15 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     S.apply_batch(found[1].where("customer_id in (10, 11, 14)"), 1, root, outputs)
     assert _monthly(S.current(spark, root, S.MONTHLY)) == once
     assert normalise(S.current(spark, root, S.FIRST).collect()) == normalise(first_purchase(lines[1]).collect())
+
+
+def test_kept_first_purchases_are_not_counted_again(spark, tmp_path, monkeypatch):
+    root, counted, counts = str(tmp_path), [], S._counts
+    monkeypatch.setattr(S, "_counts", lambda first, *rest: counted.extend(r.customer_id for r in first.collect()) or counts(first, *rest))
+    found = S.first_purchases_so_far(spark.createDataFrame(EARLY, RECEIPT_LINES))
+    S.apply_batch(found, 0, root, (S.FIRST, S.MONTHLY))
+    assert sorted(counted) == [10, 11, 12, 13]
+    counted.clear()
+    later = S.first_purchases_so_far(spark.createDataFrame(EARLY + LATE, RECEIPT_LINES))
+    S.apply_batch(later, 1, root, (S.FIRST, S.MONTHLY))
+    assert sorted(counted) == [10, 10, 11, 11, 14]
