@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,6 +28,30 @@ def test_publish_replaces_and_reads_back(spark):
     assert normalise(read_current(spark, root, "t").collect()) == normalise(b.collect())
 
 
+def test_a_table_may_be_stored_several_times_at_once(spark, tmp_path):
+    def store(n):
+        return [r.id for r in publish(spark.createDataFrame([(n,)], "id long"), str(tmp_path), "t").collect()]
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(store, range(24))) == [[n] for n in range(24)]
+    assert read_current(spark, str(tmp_path), "t").count() == 1
+
+
+@pytest.mark.parametrize("lost", ["one file", "all files", "folder"])
+def test_a_table_that_lost_files_counts_as_not_stored(spark, tmp_path, lost):
+    rows = spark.createDataFrame([(1, "2020-01"), (2, "2020-02")], "id long, year_month string")
+    publish(rows, str(tmp_path), "t", partition_by=("year_month",))
+    files = sorted((tmp_path / "t").rglob("*.parquet"))
+    if lost == "folder":
+        shutil.rmtree(files[0].parent.parent)
+    else:
+        for file in files[:1] if lost == "one file" else files:
+            file.unlink()
+    assert read_current(spark, str(tmp_path), "t") is None
+    publish(rows, str(tmp_path), "t", partition_by=("year_month",))
+    assert normalise(read_current(spark, str(tmp_path), "t").collect()) == normalise(rows.collect())
+
+
 def test_upsert_twice_changes_nothing(spark, tmp_path):
     folder = str(tmp_path / "first")
     lines = Tables(spark, data_dir("sf0.01")).receipt_lines
